@@ -28,15 +28,16 @@ RANKED_COLUMNS = [
     *ATTRIBUTES,
 ]
 
-# Maintenance order: most severe tier first, then the larger low share, the
-# darker capped mean, the more observations, and finally registry order.
-PRIORITY_ORDER = [
-    F.col("severity_rank").asc(),
-    F.col("pct_low_performance").desc(),
-    F.col("mean_lux_mean_capped").asc(),
-    F.col("observation_count").desc(),
-    *(F.col(c).asc() for c in ORDER),
-]
+def priority_order() -> list[Column]:
+    """Maintenance order: most severe tier first, then the larger low share, the
+    darker capped mean, the more observations, and finally registry order."""
+    return [
+        F.col("severity_rank").asc(),
+        F.col("pct_low_performance").desc(),
+        F.col("mean_lux_mean_capped").asc(),
+        F.col("observation_count").desc(),
+        *(F.col(c).asc() for c in ORDER),
+    ]
 
 
 def flag_column(settings: ScoreSettings) -> Column:
@@ -117,7 +118,7 @@ def rank_scored(scored: DataFrame) -> DataFrame:
 
     ``scored`` must carry the registry order columns as the last tie-breaker.
     """
-    return number_rows(scored, PRIORITY_ORDER, "rank_overall")
+    return number_rows(scored, priority_order(), "rank_overall")
 
 
 def ranked_table(ranked: DataFrame) -> DataFrame:
