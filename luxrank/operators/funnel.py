@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from luxrank.functions.rounding import safe_ratio
 from luxrank.operators.nearest import CellIndex, match_typed
-from luxrank.operators.readings import profile_aggregates, typed_readings
+from luxrank.operators.readings import finish_profile, profile_aggregates, typed_readings
 
 
 def annotate_readings(raw: DataFrame, index: CellIndex, max_distance_ft: float = 100.0) -> DataFrame:
@@ -46,27 +46,6 @@ def match_funnel(annotated: DataFrame) -> DataFrame:
     return finish_funnel(annotated.agg(*funnel_aggregates()))
 
 
-def reading_counters(annotated: DataFrame) -> DataFrame:
-    """The match funnel and the reading profile side by side, from one pass."""
-    both = annotated.agg(*funnel_aggregates(), *profile_aggregates()[2:])
-    total = F.col("total_rows")
-    matched = F.col("matched_rows")
-    return both.select(
-        "total_rows",
-        "eligible_rows",
-        "matched_rows",
-        (F.col("eligible_rows") - matched).alias("unmatched_rows"),
-        safe_ratio(matched, F.col("eligible_rows")).alias("match_rate_of_eligible"),
-        (safe_ratio(matched, total) * 100.0).alias("matched_pct_of_total"),
-        "zero_readings_count",
-        (safe_ratio(F.col("zero_readings_count"), total) * 100.0).alias("zero_readings_pct"),
-        "low_performance_count",
-        (safe_ratio(F.col("low_performance_count"), total) * 100.0).alias("low_performance_share_pct"),
-        "observed_cap_lux",
-        "observed_cutoff_lux",
-    )
-
-
 def batch_profile_aggregates() -> list[Column]:
     elig = F.col("_eligible")
     return [
@@ -85,3 +64,79 @@ def batch_profile_aggregates() -> list[Column]:
 def upload_batch_profile(annotated: DataFrame) -> DataFrame:
     """Per uploaded file: rows, eligible, matched, zero and low readings, upload times."""
     return annotated.groupBy("upload_batch").agg(*batch_profile_aggregates())
+
+
+def reading_groups(annotated: DataFrame) -> DataFrame:
+    """Readings grouped by matched asset (null when none): sums and counters."""
+    elig = F.col("_eligible")
+    matched = F.col("_matched")
+    capped = F.col("Lux_mean_capped")
+    flag = F.col("low_performance")
+    return annotated.groupBy("asset_source", "asset_id").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(elig).alias("eligible_rows"),
+        F.count_if(matched).alias("matched_rows"),
+        F.count_if(elig & (capped == 0.0)).alias("zero_readings_count"),
+        F.coalesce(F.sum(F.when(elig, flag)), F.lit(0)).cast("long").alias("low_performance_count"),
+        F.max(F.when(elig, capped)).alias("observed_cap_lux"),
+        F.max(F.when(elig & (flag == 1) & (capped > 0.0), capped)).alias("observed_cutoff_lux"),
+        F.sum(F.when(matched, F.col("Lux_mean"))).alias("lux_mean_sum"),
+        F.sum(F.when(matched, capped)).alias("lux_mean_capped_sum"),
+        F.sum(F.when(matched, F.col("matched_distance_ft"))).alias("distance_ft_sum"),
+    )
+
+
+def stats_from_groups(groups: DataFrame) -> DataFrame:
+    """Per-asset sums: the groups of matched assets, whose rows are all matched."""
+    return groups.filter(F.col("asset_id").isNotNull()).select(
+        "asset_source",
+        "asset_id",
+        F.col("matched_rows").alias("observation_count"),
+        "low_performance_count",
+        "lux_mean_sum",
+        "lux_mean_capped_sum",
+        "distance_ft_sum",
+    )
+
+
+def _group_totals(groups: DataFrame) -> DataFrame:
+    return groups.agg(
+        F.coalesce(F.sum("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("eligible_rows"), F.lit(0)).cast("long").alias("eligible_rows"),
+        F.coalesce(F.sum("matched_rows"), F.lit(0)).cast("long").alias("matched_rows"),
+        F.coalesce(F.sum("zero_readings_count"), F.lit(0)).cast("long").alias("zero_readings_count"),
+        F.coalesce(F.sum("low_performance_count"), F.lit(0)).cast("long").alias("low_performance_count"),
+        F.max("observed_cap_lux").alias("observed_cap_lux"),
+        F.max("observed_cutoff_lux").alias("observed_cutoff_lux"),
+    )
+
+
+def funnel_from_groups(groups: DataFrame) -> DataFrame:
+    """The match funnel from the reading groups."""
+    return finish_funnel(_group_totals(groups))
+
+
+def profile_from_groups(groups: DataFrame) -> DataFrame:
+    """The reading profile from the reading groups."""
+    return finish_profile(_group_totals(groups))
+
+
+def counters_from_groups(groups: DataFrame) -> DataFrame:
+    """Match funnel and reading profile side by side, from the reading groups."""
+    totals = _group_totals(groups)
+    total = F.col("total_rows")
+    matched = F.col("matched_rows")
+    return totals.select(
+        "total_rows",
+        "eligible_rows",
+        "matched_rows",
+        (F.col("eligible_rows") - matched).alias("unmatched_rows"),
+        safe_ratio(matched, F.col("eligible_rows")).alias("match_rate_of_eligible"),
+        (safe_ratio(matched, total) * 100.0).alias("matched_pct_of_total"),
+        "zero_readings_count",
+        (safe_ratio(F.col("zero_readings_count"), total) * 100.0).alias("zero_readings_pct"),
+        "low_performance_count",
+        (safe_ratio(F.col("low_performance_count"), total) * 100.0).alias("low_performance_share_pct"),
+        "observed_cap_lux",
+        "observed_cutoff_lux",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from luxrank.operators import funnel as funnel_ops
 from luxrank.operators import nearest, readings, registry, reports, scoring, stats
+from luxrank.session import write_and_read
 from luxrank.settings import MatchSettings, ScoreSettings
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
 from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
@@ -68,7 +69,8 @@ class Prioritization:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return registry.build_registry(self.layers)
+        """The asset registry, written once so every step reads the same small table."""
+        return write_and_read(registry.build_registry(self.layers), "registry")
 
     @cached_property
     def index(self) -> nearest.CellIndex:
@@ -89,11 +91,24 @@ class Prioritization:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        return funnel_ops.annotate_readings(self.raw_readings, self.index, self.tolerance)
+        """Every reading with its match outcome (``_eligible``, ``_matched``)."""
+        return nearest.match_typed(self.typed, self.index, self.tolerance, keep_unmatched=True)
+
+    @cached_property
+    def reading_groups(self) -> DataFrame:
+        """The one pass over the readings that every table of the run uses.
+
+        All readings are grouped by their matched asset, readings without one
+        under a null asset, and each group keeps the per-asset sums and the
+        run counters. Partial aggregation bounds the work of the large null
+        group. The result has one row per matched asset plus one, and is
+        written once.
+        """
+        return write_and_read(funnel_ops.reading_groups(self.annotated), "reading_groups")
 
     @cached_property
     def stats(self) -> DataFrame:
-        return stats.asset_stats(self.matches)
+        return funnel_ops.stats_from_groups(self.reading_groups)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -116,10 +131,10 @@ class Prioritization:
         return reports.priority_assets(self.ranked_table())
 
     def funnel(self) -> DataFrame:
-        return funnel_ops.match_funnel(self.annotated)
+        return funnel_ops.funnel_from_groups(self.reading_groups)
 
     def profile(self) -> DataFrame:
-        return readings.reading_profile(self.raw_readings)
+        return funnel_ops.profile_from_groups(self.reading_groups)
 
     def risk_counts(self) -> DataFrame:
         return reports.risk_counts(self.ranked, self.score)

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxrank.operators import nearest, readings, registry, reports, scoring, sensitivity
+from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity
 from luxrank.plans.prioritize import Prioritization
+from luxrank.session import scratch_path
+from luxrank.sources.store import VersionedTable
 from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
 
 
@@ -253,3 +255,115 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
 def map_center(spark: SparkSession, folder: str) -> DataFrame:
     """Maintenance map centre."""
     return reports.map_center(_run(spark, folder).priority())
+
+
+# Jobs that write tables. Output goes to a fresh folder under the session's
+# shared checkpoint folder.
+
+
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven report tables as CSV; rows written per report."""
+    from luxrank.plans.reporting import export_reports as export
+
+    return export(spark, _run(spark, folder), scratch_path(spark, "reports"))
+
+
+def prioritize_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole prioritization with report and figure files; the ranked table."""
+    from luxrank.plans.reporting import prioritize_assets as prioritize
+
+    return prioritize(spark, _run(spark, folder), scratch_path(spark, "prioritization"))
+
+
+def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Load reading uploads batch by batch into a typed table and a quarantine."""
+    from luxrank.plans.ingest import ingest_readings as ingest
+
+    return ingest(spark, load_table(spark, folder, "lux_readings"), scratch_path(spark, "readings"))
+
+
+def ingest_asset_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the asset registry and its quarantine."""
+    from luxrank.plans.ingest import ingest_asset_layers as ingest
+
+    return ingest(
+        spark,
+        load_table(spark, folder, "streetlight_layer"),
+        load_table(spark, folder, "traffic_light_layer"),
+        scratch_path(spark, "registry"),
+    )
+
+
+def _merged_stats(spark: SparkSession, folder: str, run: Prioritization) -> DataFrame:
+    stored = load_table(spark, folder, "stored_asset_stats")
+    as_of = campaign.stored_as_of(stored)
+    fresh = campaign.new_readings(run.raw_readings, as_of)
+    fresh_run = Prioritization(fresh, run.streetlights, run.traffic, match=run.match, score=run.score)
+    fresh_run.__dict__["registry"] = run.registry
+    fresh_run.__dict__["index"] = run.index
+    return campaign.fold_new_stats(stored, fresh_run.matches, campaign.latest_upload(fresh))
+
+
+def merge_stored_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored per-asset sums with the newer uploads folded in, written as a new version."""
+    run = _run(spark, folder)
+    store = VersionedTable(spark, scratch_path(spark, "asset_stats"))
+    store.write(_merged_stats(spark, folder, run))
+    return store.read()
+
+
+def rescore_from_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked table from stored sums alone."""
+    stored = load_table(spark, folder, "stored_asset_stats")
+    return campaign.rescore_from_stats(stored, _run(spark, folder).registry)
+
+
+def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier before and after this campaign's readings, per asset."""
+    run = _run(spark, folder)
+    stored = load_table(spark, folder, "stored_asset_stats")
+    previous = campaign.scored_from_stored(stored, run.registry, run.score)
+    current = campaign.scored_from_stored(_merged_stats(spark, folder, run), run.registry, run.score)
+    return campaign.tier_changes(previous, current)
+
+
+# Streaming jobs. Each runs its stream over the reading files available now,
+# then returns the latest complete version of its output table.
+
+
+def _survey_stream(spark: SparkSession, folder: str):
+    from luxrank.streaming.survey_stream import SurveyStream, reading_stream
+
+    run = _run(spark, folder)
+    schema = load_table(spark, folder, "lux_readings").schema
+    stream = reading_stream(spark, folder, schema, file_glob="lux_readings.parquet")
+    root = scratch_path(spark, "stream")
+    return SurveyStream(spark, stream, run.registry, run.index, f"{root}/tables", f"{root}/checkpoints")
+
+
+def stream_asset_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-asset sums kept current by a stream of reading files."""
+    survey = _survey_stream(spark, folder)
+    survey.start_asset_groups(ranked=False).awaitTermination()
+    return survey.table("asset_stats").read()
+
+
+def stream_reading_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Run counters kept current by a stream of reading files."""
+    survey = _survey_stream(spark, folder)
+    survey.start_asset_groups(ranked=False).awaitTermination()
+    return survey.table("reading_counters").read()
+
+
+def stream_ranked_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked table replaced after each batch of a stream of reading files."""
+    survey = _survey_stream(spark, folder)
+    survey.start_asset_groups(ranked=True).awaitTermination()
+    return survey.table("ranked_assets").read()
+
+
+def stream_upload_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file upload profile kept current by a stream of reading files."""
+    survey = _survey_stream(spark, folder)
+    survey.start_batch_profile().awaitTermination()
+    return survey.table("upload_batch_profile").read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -40,3 +40,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage: later steps read the written files, so a lost
+    executor costs a re-read, not a recomputation, and every reader sees the
+    same rows.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
