@@ -60,7 +60,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     pending = raw
     if done:
         committed = spark.read.parquet(commits_path).select(BATCH)
-        pending = raw.join(committed, BATCH, "left_anti")
+        pending = raw.join(committed, BATCH, "left_anti").select(*raw.columns)
     run = uuid.uuid4().hex
     typed = typed_readings(pending)
     clean = typed.filter(F.col("_eligible")).drop("_eligible")

@@ -32,6 +32,7 @@ class Prioritization:
         match: MatchSettings = MatchSettings(),
         score: ScoreSettings = ScoreSettings(),
         broadcast: bool | None = None,
+        registry: DataFrame | None = None,
     ):
         self.raw_readings = raw_readings
         self.streetlights = streetlights
@@ -40,6 +41,8 @@ class Prioritization:
         self.match = match
         self.score = score
         self._broadcast = broadcast
+        if registry is not None:
+            self.__dict__["registry"] = registry
 
     @classmethod
     def from_folder(

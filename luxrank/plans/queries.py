@@ -298,9 +298,9 @@ def _merged_stats(spark: SparkSession, folder: str, run: Prioritization) -> Data
     stored = load_table(spark, folder, "stored_asset_stats")
     as_of = campaign.stored_as_of(stored)
     fresh = campaign.new_readings(run.raw_readings, as_of)
-    fresh_run = Prioritization(fresh, run.streetlights, run.traffic, match=run.match, score=run.score)
-    fresh_run.__dict__["registry"] = run.registry
-    fresh_run.__dict__["index"] = run.index
+    fresh_run = Prioritization(
+        fresh, run.streetlights, run.traffic, match=run.match, score=run.score, registry=run.registry
+    )
     return campaign.fold_new_stats(stored, fresh_run.matches, campaign.latest_upload(fresh))
 
 
