@@ -26,9 +26,9 @@ def haversine_from_radians(
     phi1: Column, lam1: Column, cos_phi1: Column, phi2: Column, lam2: Column, cos_phi2: Column
 ) -> Column:
     """Distance in feet between points given in radians, with cos of latitude."""
-    s_phi = F.sin((phi2 - phi1) / F.lit(2.0))
-    s_lam = F.sin((lam2 - lam1) / F.lit(2.0))
-    h = s_phi * s_phi + cos_phi1 * cos_phi2 * s_lam * s_lam
+    sin2_phi = F.pow(F.sin((phi2 - phi1) / F.lit(2.0)), F.lit(2.0))
+    sin2_lam = F.pow(F.sin((lam2 - lam1) / F.lit(2.0)), F.lit(2.0))
+    h = sin2_phi + cos_phi1 * cos_phi2 * sin2_lam
     central = F.lit(2.0) * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
     return central * F.lit(EARTH_RADIUS_M) / F.lit(METRES_PER_FOOT)
 

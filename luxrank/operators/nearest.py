@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from luxrank.session import DEFAULT_BROADCAST_LIMIT_BYTES
 from luxrank.functions.geo import (
     axis_index,
     cell_edge_m,
@@ -36,9 +37,8 @@ from luxrank.functions.geo import (
     unit_vector_m,
 )
 
-# Above this estimated size the cell table is joined by shuffling readings on
-# the cell key instead of being broadcast to every executor.
-DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Above DEFAULT_BROADCAST_LIMIT_BYTES of estimated size the cell table is joined
+# by shuffling readings on the cell key instead of being broadcast.
 # Rough bytes per candidate entry besides its text fields.
 _ENTRY_BYTES = 96
 # Most cells one asset can be copied into.
@@ -117,13 +117,14 @@ def build_cell_index(
 def _winner(lat: Column, lon: Column, max_distance_ft: float) -> Column:
     """The nearest candidate within the tolerance as a one-element array, or empty.
 
+    ``lat`` and ``lon`` are the reading's position in radians and ``_r_cos``
+    the cosine of its latitude, computed once per reading outside the lambda.
+
     Candidates are scored as (distance, registry order, source, id) structs,
     so the smallest struct is the nearest asset with ties going to the
     earliest in registry order.
     """
-    phi_r = F.radians(lat)
-    lam_r = F.radians(lon)
-    cos_r = F.cos(phi_r)
+    phi_r, lam_r, cos_r = lat, lon, F.col("_r_cos")
 
     def score(a: Column) -> Column:
         distance = haversine_from_radians(phi_r, lam_r, cos_r, a["phi"], a["lam"], a["cos_phi"])
@@ -164,8 +165,10 @@ def match_readings(
     keyed = readings.withColumn("_cell", cell_of(F.col(lat), F.col(lon), index.edge_m))
     joined = keyed.join(cells, on="_cell", how="left")
     unpack = F.inline_outer if keep_unmatched else F.inline
-    winner = _winner(F.col(lat), F.col(lon), max_distance_ft)
     kept = [c for c in joined.columns if c not in ("_cell", "_candidates")]
+    joined = joined.withColumns({"_r_phi": F.radians(lat), "_r_lam": F.radians(lon)})
+    joined = joined.withColumn("_r_cos", F.cos("_r_phi"))
+    winner = _winner(F.col("_r_phi"), F.col("_r_lam"), max_distance_ft)
     out = joined.select(*kept, unpack(winner))
     out = out.drop("_layer_no", "_source_file", "_source_row")
     if keep_unmatched:

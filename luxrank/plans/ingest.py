@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from luxrank.operators.readings import rejected_readings, typed_readings
 from luxrank.operators.registry import build_registry, registry_rejects
+from luxrank.session import broadcast_if_small
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
 from luxrank.sources.store import HadoopPaths
 from luxrank.sources.tables import READING_COLUMNS, require_columns, require_rows
@@ -59,7 +60,8 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     done = committed_runs(spark, root)
     pending = raw
     if done:
-        committed = spark.read.parquet(commits_path).select(BATCH)
+        committed = spark.read.parquet(commits_path).select(BATCH).distinct()
+        committed = broadcast_if_small(committed, 48, (BATCH,))
         pending = raw.join(committed, BATCH, "left_anti").select(*raw.columns)
     run = uuid.uuid4().hex
     typed = typed_readings(pending)

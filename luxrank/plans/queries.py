@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity
 from luxrank.plans.prioritize import Prioritization
-from luxrank.session import scratch_path
+from luxrank.session import broadcast_if_small, scratch_path
 from luxrank.sources.store import VersionedTable
 from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
 
@@ -137,6 +137,7 @@ def flagged_asset_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Matched readings behind each priority asset."""
     run = _run(spark, folder)
     priority = run.priority().select("asset_source", "asset_id", "rank_overall", "severity_tier")
+    priority = broadcast_if_small(priority, 64, ("asset_source", "asset_id", "severity_tier"))
     matches = nearest.nearest_join(run.typed, run.index, run.tolerance)
     joined = matches.join(priority, ["asset_source", "asset_id"])
     return joined.select(

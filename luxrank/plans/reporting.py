@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from luxrank.plans.prioritize import Prioritization
 from luxrank.sources.tables import READING_COLUMNS, require_columns, require_rows
 
-# Reports small enough to be written as one file each.
+# Reports whose size is bounded (by k, the tiers, the sources or a fixed list),
+# written as one file each.
 SMALL_REPORTS = (
     "top20_underperforming_assets",
     "example_asset_metrics",
@@ -17,7 +18,6 @@ SMALL_REPORTS = (
     "validation_template",
     "asset_source_summary",
     "chart_series",
-    "map_points",
     "map_center",
 )
 

@@ -52,3 +52,24 @@ def write_and_read(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Largest estimated size of a table broadcast to every executor by the jobs.
+DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def broadcast_if_small(
+    df: DataFrame, row_bytes: int, text_columns: tuple[str, ...] = (), limit: int = DEFAULT_BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Mark a join side for broadcast when a size check says it fits.
+
+    The check is one aggregation over the table: its row count times
+    ``row_bytes`` plus the length of its text columns. Beyond the limit the
+    table is returned unmarked and Spark joins it by shuffling both sides.
+    """
+    from pyspark.sql import functions as F
+
+    text = sum((F.coalesce(F.length(c), F.lit(0)) for c in text_columns), F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("t")).first()
+    size = int(row["n"] or 0) * row_bytes + int(row["t"] or 0)
+    return F.broadcast(df) if size <= limit else df
