@@ -140,3 +140,44 @@ def counters_from_groups(groups: DataFrame) -> DataFrame:
         "observed_cap_lux",
         "observed_cutoff_lux",
     )
+
+
+def device_quality_profile(annotated: DataFrame) -> DataFrame:
+    """Per sensor unit: rows, eligible and matched rows, and how concentrated
+    its matches are on one asset.
+
+    A unit that parks beside one light gives that light many readings; a high
+    ``top_asset_share`` shows it. Readings are first summed per unit and
+    asset, so a unit logging a large share of all rows is combined map-side
+    and never gathered into one task. The most-read asset wins ties by
+    source, then id.
+    """
+    per_asset = annotated.groupBy("device_id", "asset_source", "asset_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("_eligible")).alias("_eligible_rows"),
+        F.count_if(F.col("_matched")).alias("_matched_rows"),
+    )
+    top = F.min(
+        F.when(
+            F.col("asset_id").isNotNull(),
+            F.struct((-F.col("_matched_rows")).alias("n"), F.col("asset_source"), F.col("asset_id")),
+        )
+    )
+    per_device = per_asset.groupBy("device_id").agg(
+        F.sum("_rows").cast("long").alias("total_rows"),
+        F.sum("_eligible_rows").cast("long").alias("eligible_rows"),
+        F.sum("_matched_rows").cast("long").alias("matched_rows"),
+        F.count_if(F.col("asset_id").isNotNull()).alias("matched_assets"),
+        top.alias("_top"),
+    )
+    return per_device.select(
+        "device_id",
+        "total_rows",
+        "eligible_rows",
+        "matched_rows",
+        "matched_assets",
+        safe_ratio(F.col("matched_rows"), F.col("eligible_rows")).alias("match_rate_of_eligible"),
+        F.col("_top.asset_source").alias("top_asset_source"),
+        F.col("_top.asset_id").alias("top_asset_id"),
+        safe_ratio(-F.col("_top.n"), F.col("matched_rows")).alias("top_asset_share"),
+    )

@@ -368,3 +368,10 @@ def stream_upload_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
     survey = _survey_stream(spark, folder)
     survey.start_batch_profile().awaitTermination()
     return survey.table("upload_batch_profile").read()
+
+
+def device_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor unit: rows, match rate and the share of its most-read asset."""
+    from luxrank.operators.funnel import device_quality_profile as profile
+
+    return profile(_run(spark, folder).annotated)

@@ -426,6 +426,22 @@ FROM matches)"""
 
 TOLERANCE_SENSITIVITY_SQL = "\nUNION ALL\n".join(_tolerance_row(t) for t in (25.0, 50.0, 75.0, 100.0, 150.0))
 
+DEVICE_QUALITY_PROFILE_SQL = f"""{_FULL},
+m AS (SELECT r.device_id, m.asset_source, m.asset_id FROM matches m JOIN readings_numbered r USING (rid)),
+per_asset AS (SELECT device_id, asset_source, asset_id, count(*) AS n FROM m GROUP BY ALL),
+top AS (SELECT device_id, asset_source, asset_id, n FROM per_asset
+        QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY n DESC, asset_source, asset_id) = 1),
+d AS (SELECT device_id, count(*) AS total_rows, count(*) FILTER (WHERE eligible) AS eligible_rows
+      FROM parsed GROUP BY 1),
+dm AS (SELECT device_id, sum(n) AS matched_rows, count(*) AS matched_assets FROM per_asset GROUP BY 1)
+SELECT d.device_id, d.total_rows, d.eligible_rows, CAST(COALESCE(dm.matched_rows, 0) AS BIGINT) AS matched_rows,
+       COALESCE(dm.matched_assets, 0) AS matched_assets,
+       CASE WHEN d.eligible_rows > 0 THEN COALESCE(dm.matched_rows, 0) / d.eligible_rows END AS match_rate_of_eligible,
+       top.asset_source AS top_asset_source, top.asset_id AS top_asset_id,
+       top.n / dm.matched_rows AS top_asset_share
+FROM d LEFT JOIN dm ON d.device_id IS NOT DISTINCT FROM dm.device_id
+       LEFT JOIN top ON d.device_id IS NOT DISTINCT FROM top.device_id"""
+
 # Query name to reference SQL.
 REFERENCE_SQL = {
     "clean_readings": CLEAN_READINGS_SQL,
@@ -462,4 +478,5 @@ REFERENCE_SQL = {
     "flagged_asset_readings": FLAGGED_ASSET_READINGS_SQL,
     "threshold_sensitivity": THRESHOLD_SENSITIVITY_SQL,
     "tolerance_sensitivity": TOLERANCE_SENSITIVITY_SQL,
+    "device_quality_profile": DEVICE_QUALITY_PROFILE_SQL,
 }
