@@ -42,7 +42,10 @@ def _id_text(df: DataFrame, column: str) -> Column:
     c = F.col(column)
     if isinstance(dtype, T.StringType):
         text = c
-    elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        whole = F.when(c == F.floor(c), F.floor(c).cast("string"))
+        text = F.when(~F.isnan(c), whole.otherwise(c.cast("string")))
+    elif isinstance(dtype, T.DecimalType):
         text = F.when(c == F.floor(c), F.floor(c).cast("string")).otherwise(c.cast("string"))
     else:
         text = c.cast("string")
@@ -65,12 +68,12 @@ def exclude_service_meters(traffic: DataFrame, spec: LayerSpec = TRAFFIC_LAYER)
 def _tagged_layer(df: DataFrame, spec: LayerSpec) -> DataFrame:
     """Standard columns plus ``_reject``: why the row leaves the registry, if it does."""
     require_columns(df, spec.required, spec.source)
-    lat = F.col(spec.lat_column).cast("double")
-    lon = F.col(spec.lon_column).cast("double")
+    lat = F.col(spec.lat_column).try_cast("double")
+    lon = F.col(spec.lon_column).try_cast("double")
     attrs = {}
     for name, dtype in ATTRIBUTE_COLUMNS:
         if (name, dtype) in spec.attributes and name in df.columns:
-            value = F.col(name).cast(dtype)
+            value = F.col(name).try_cast(dtype)
             if spec.exclude and name == spec.exclude[0]:
                 value = strip_space(value)
             attrs[name] = value
@@ -84,7 +87,7 @@ def _tagged_layer(df: DataFrame, spec: LayerSpec) -> DataFrame:
             reason
         )
     source_file = F.col("source_file") if "source_file" in df.columns else F.lit("")
-    source_row = F.col("source_row").cast("long") if "source_row" in df.columns else F.lit(None)
+    source_row = F.col("source_row").try_cast("long") if "source_row" in df.columns else F.lit(None)
     return df.select(
         F.lit(spec.source).alias("asset_source"),
         _id_text(df, spec.id_column).alias("asset_id"),

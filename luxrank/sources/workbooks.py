@@ -1,0 +1,105 @@
+"""Inventory workbooks (.xlsx) read as a Spark job.
+
+Workbook files are listed and loaded with the ``binaryFile`` source, and each
+file is unpacked on an executor by ``mapInPandas``: an .xlsx file is a zip of
+XML parts, so the sheet is read with ``zipfile`` and ``xml.etree``. Row 1
+holds the column names; every later row becomes one output row with the
+requested columns as text (missing cells and columns are null), plus
+``source_file`` and ``source_row`` (the sheet row number), which give the
+registry its order. Dates stay as the numbers the sheet stores.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+
+
+def _text(node) -> str:
+    """All text of a string item, including rich-text runs."""
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def _sheet_path(archive: zipfile.ZipFile, sheet: str) -> str:
+    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    for s in workbook.iter(f"{_MAIN}sheet"):
+        if s.get("name") == sheet:
+            target = targets[s.get(f"{_REL}id")]
+            return target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
+    raise ValueError(f"workbook has no sheet named {sheet!r}")
+
+
+def sheet_rows(content: bytes, sheet: str = "Sheet1") -> Iterator[tuple[int, dict[str, str | None]]]:
+    """(sheet row number, {column letter: text}) for every row of a sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in archive.namelist():
+            strings = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in strings.iter(f"{_MAIN}si")]
+        root = ElementTree.fromstring(archive.read(_sheet_path(archive, sheet)))
+    for row in root.iter(f"{_MAIN}row"):
+        values: dict[str, str | None] = {}
+        for cell in row.iter(f"{_MAIN}c"):
+            m = _CELL_REF.match(cell.get("r", ""))
+            if not m:
+                continue
+            kind = cell.get("t", "n")
+            v = cell.find(f"{_MAIN}v")
+            if kind == "inlineStr":
+                node = cell.find(f"{_MAIN}is")
+                value = _text(node) if node is not None else None
+            elif v is None or v.text is None:
+                value = None
+            elif kind == "s":
+                value = shared[int(v.text)]
+            elif kind == "b":
+                value = "True" if v.text == "1" else "False"
+            else:
+                value = v.text
+            values[m.group(1)] = value
+        yield int(row.get("r")), values
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], sheet: str = "Sheet1") -> DataFrame:
+    """The named columns of one sheet of every workbook under ``path``, as text."""
+    names = list(columns)
+    schema = T.StructType(
+        [*(T.StructField(c, T.StringType()) for c in names),
+         T.StructField("source_file", T.StringType()),
+         T.StructField("source_row", T.LongType())]
+    )
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                rows = sheet_rows(bytes(content), sheet)
+                header: dict[str, str] = {}
+                out = []
+                for number, values in rows:
+                    if not header:
+                        header = {letter: name for letter, name in values.items() if name}
+                        wanted = {name: letter for letter, name in header.items()}
+                        continue
+                    record = {c: values.get(wanted[c]) if c in wanted else None for c in names}
+                    record["source_file"] = posixpath.basename(file_path)
+                    record["source_row"] = number
+                    out.append(record)
+                yield pd.DataFrame(out, columns=[*names, "source_file", "source_row"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return files.select("path", "content").mapInPandas(parse, schema)

@@ -1,0 +1,77 @@
+"""Reading inventory workbooks with Spark; the workbooks are made up for the test."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+
+from luxrank.operators.registry import build_registry
+from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
+from luxrank.sources.workbooks import read_workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _cell(ref: str, value) -> str:
+    if value is None:
+        return ""
+    if isinstance(value, tuple):  # ("s", index) shared string
+        return f'<c r="{ref}" t="s"><v>{value[1]}</v></c>'
+    if isinstance(value, str):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+    return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+
+def write_xlsx(path: str, rows: list[list], shared: list[str], sheet: str = "Sheet1") -> None:
+    body = []
+    for r, row in enumerate(rows, start=1):
+        cells = "".join(_cell(f"{chr(65 + i)}{r}", v) for i, v in enumerate(row))
+        body.append(f'<row r="{r}">{cells}</row>')
+    sheet_xml = f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(body)}</sheetData></worksheet>'
+    strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   f'<sheet name="{sheet}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
+
+
+def test_workbooks_feed_the_registry(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    lights = os.path.join(folder, "lights")
+    roads = os.path.join(folder, "roads")
+    os.makedirs(lights)
+    os.makedirs(roads)
+    shared = ["FACILITYID", "lat_", "long_", "FIXTUREWAT", "LED 50W"]
+    write_xlsx(
+        f"{lights}/streetlights_a.xlsx",
+        [[("s", 0), ("s", 1), ("s", 2), ("s", 3)], ["101", 38.4, -121.9, ("s", 4)], ["102", 95.0, -121.9, None],
+         [None, 38.41, -121.91, "HPS"], ["101", 38.5, -121.8, "dup"]],
+        shared,
+    )
+    write_xlsx(
+        f"{roads}/traffic.xlsx",
+        [["ASSETID", "lat_", "long_", "SUBTYPE"], [7, 38.42, -121.92, " Service Meter "], [8, 38.43, -121.93, "Roadway Light"]],
+        [],
+    )
+    sl = read_workbooks(spark, lights, ["FACILITYID", "lat_", "long_", "FIXTUREWAT", "LASTUPDATE"])
+    rows = sl.orderBy("source_row").collect()
+    assert [(r.FACILITYID, r.lat_, r.FIXTUREWAT, r.source_file, r.source_row) for r in rows] == [
+        ("101", "38.4", "LED 50W", "streetlights_a.xlsx", 2),
+        ("102", "95.0", None, "streetlights_a.xlsx", 3),
+        (None, "38.41", "HPS", "streetlights_a.xlsx", 4),
+        ("101", "38.5", "dup", "streetlights_a.xlsx", 5),
+    ]
+    assert rows[0].LASTUPDATE is None
+    tl = read_workbooks(spark, roads, ["ASSETID", "lat_", "long_", "SUBTYPE"])
+    registry = build_registry([(sl, STREETLIGHT_LAYER), (tl, TRAFFIC_LAYER)]).collect()
+    assert sorted((r.asset_source, r.asset_id, r.asset_latitude) for r in registry) == [
+        ("city_streetlight", "101", 38.4),
+        ("city_streetlight", "nan", 38.41),
+        ("traffic_roadway_light", "8", 38.43),
+    ]
