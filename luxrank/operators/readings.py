@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxrank.functions.parsing import parse_decimal, parse_flag, parse_number
+from luxrank.functions.parsing import parse_decimal, parse_flag
 from luxrank.functions.rounding import safe_ratio
 from luxrank.sources.tables import READING_COLUMNS, require_columns
 
@@ -38,21 +38,6 @@ def parsed_values(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def eligible_condition() -> Column:
-    """True when all five values parse, the latitude lies in [-90, 90] and the
-    longitude in [-180, 180].
-
-    Each value is parsed exactly once in this condition, which Spark pushes
-    down to the scan as it stands.
-    """
-    lat_ok = F.abs(parse_number("Latitude")) <= F.lit(90.0)
-    lon_ok = F.abs(parse_number("Longitude")) <= F.lit(180.0)
-    lux_ok = F.abs(parse_number("Lux_mean")) < F.lit(float("inf"))
-    capped_ok = F.abs(parse_number("Lux_mean_capped")) < F.lit(float("inf"))
-    flag_ok = parse_flag("low_performance").isNotNull()
-    return F.coalesce(lat_ok & lon_ok & lux_ok & capped_ok & flag_ok, F.lit(False))
-
-
 def with_parsed(df: DataFrame) -> DataFrame:
     """Add the parsed values under ``_p_*`` names and an ``_eligible`` flag."""
     require_columns(df, READING_COLUMNS, "readings")
@@ -75,21 +60,24 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     return typed.select(*raw.columns, "_eligible")
 
 
+def rows_where(df: DataFrame, flag: str, columns: list) -> DataFrame:
+    """The given columns of the rows whose boolean column ``flag`` is true.
+
+    Written as a generator yielding zero or one row per input row rather than
+    as a filter. Spark pushes a filter below projections and repartitions, so
+    every value would be parsed once for the filter, in the scan, and again
+    for the output; here each value is parsed once, after any repartitioning.
+    """
+    kept = F.when(F.col(flag), F.struct(*columns))
+    return df.select(F.inline(F.array_compact(F.array(kept))))
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Typed eligible readings; other columns pass through unchanged.
 
     Repeated rows stay repeated and negative lux is kept.
     """
-    require_columns(raw, READING_COLUMNS, "readings")
-    eligible = raw.filter(eligible_condition())
-    typed = {
-        "Latitude": parse_number("Latitude"),
-        "Longitude": parse_number("Longitude"),
-        "Lux_mean": parse_number("Lux_mean"),
-        "Lux_mean_capped": parse_number("Lux_mean_capped"),
-        "low_performance": parse_flag("low_performance"),
-    }
-    return eligible.withColumns(typed).select(*raw.columns)
+    return rows_where(typed_readings(raw), "_eligible", raw.columns)
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
@@ -102,11 +90,12 @@ def rejected_readings(raw: DataFrame) -> DataFrame:
         .when(F.col("_p_Lux_mean").isNull(), "missing_lux_mean")
         .when(F.col("_p_Lux_mean_capped").isNull(), "missing_lux_mean_capped")
         .when(F.col("_p_low_performance").isNull(), "missing_low_performance")
-        .when(~lat.between(-90.0, 90.0), "latitude_out_of_range")
+        .when(F.abs(lat) > F.lit(90.0), "latitude_out_of_range")
         .otherwise("longitude_out_of_range")
     )
     keep = [*READING_COLUMNS, "received_at", "upload_batch"]
-    return parsed.filter(~F.col("_eligible")).select(*keep, reason.alias("reason"))
+    flagged = parsed.withColumns({"_rejected": ~F.col("_eligible"), "reason": reason})
+    return rows_where(flagged, "_rejected", [*keep, "reason"])
 
 
 def flag_value_profile(clean: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from luxrank.operators.readings import rejected_readings, typed_readings
+from luxrank.operators.readings import rejected_readings, rows_where, typed_readings
 from luxrank.operators.registry import build_registry, registry_rejects
 from luxrank.session import broadcast_if_small
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
@@ -65,7 +65,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
         pending = raw.join(committed, BATCH, "left_anti").select(*raw.columns)
     run = uuid.uuid4().hex
     typed = typed_readings(pending)
-    clean = typed.filter(F.col("_eligible")).drop("_eligible")
+    clean = rows_where(typed, "_eligible", [c for c in typed.columns if c != "_eligible"])
     quarantine = rejected_readings(pending)
     clean.write.parquet(f"{root}/readings/{RUN}={run}")
     quarantine.write.parquet(f"{root}/quarantine/{RUN}={run}")
