@@ -30,15 +30,20 @@ BATCH = "upload_batch"
 RUN = "run"
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Runs named in the commit log: one value per run, read on the driver."""
+def committed_runs(spark: SparkSession, root: str) -> list[str] | None:
+    """Ids of the runs named in the commit log; None before the first commit.
+
+    This is metadata, one id per ingestion run, so it is read on the driver:
+    readers then prune to committed run folders before opening any file, and
+    never touch a folder a stopped run may have left half-written.
+    """
     commits = f"{root}/commits"
     if not HadoopPaths(spark).exists(commits):
-        return []
+        return None
     return [r[RUN] for r in spark.read.parquet(commits).select(RUN).distinct().collect()]
 
 
-def read_committed(spark: SparkSession, path: str, schema: T.StructType, runs: list[str]) -> DataFrame:
+def read_committed(spark: SparkSession, path: str, schema: T.StructType, runs: list[str] | None) -> DataFrame:
     """The rows of committed runs of a run-partitioned table."""
     full = T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])
     if not runs or not HadoopPaths(spark).exists(path):
@@ -59,7 +64,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     commits_path = f"{root}/commits"
     done = committed_runs(spark, root)
     pending = raw
-    if done:
+    if done is not None:
         committed = spark.read.parquet(commits_path).select(BATCH).distinct()
         committed = broadcast_if_small(committed, 48, (BATCH,))
         pending = raw.join(committed, BATCH, "left_anti").select(*raw.columns)
