@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from luxrank.functions.rounding import safe_ratio
 from luxrank.operators.nearest import CellIndex, match_typed
-from luxrank.operators.readings import finish_profile, profile_aggregates, typed_readings
+from luxrank.operators.readings import finish_profile, typed_readings
 
 
 def annotate_readings(raw: DataFrame, index: CellIndex, max_distance_ft: float = 100.0) -> DataFrame:

@@ -9,7 +9,6 @@ with default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity
 from luxrank.plans.prioritize import Prioritization
