@@ -97,11 +97,11 @@ def _distance(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     )
 
 
-def _matches(tolerance_ft: float) -> str:
-    """Nearest registry asset of every eligible reading within the tolerance."""
+def _matches(tolerance_ft: float, source: str = "clean") -> str:
+    """Nearest registry asset of every reading of ``source`` within the tolerance."""
     band = tolerance_ft * 0.3048 / 6371000.0 * 57.29577951308232 * 1.001
     return f"""
-readings_numbered AS (SELECT row_number() OVER () AS rid, * FROM clean),
+readings_numbered AS (SELECT row_number() OVER () AS rid, * FROM {source}),
 pairs AS (
   SELECT r.rid, a.asset_source, a.asset_id, a.layer_no, a.source_file, a.source_row,
          {_distance('r.Latitude', 'r.Longitude', 'a.asset_latitude', 'a.asset_longitude')} AS d
@@ -140,9 +140,9 @@ metrics AS (
 )"""
 
 
-def _scored(min_obs: int = 20, threshold: float = 0.30) -> str:
+def _scored(min_obs: int = 20, threshold: float = 0.30, metrics: str = "metrics", prefix: str = "") -> str:
     return f"""
-scored AS (
+{prefix}scored AS (
   SELECT *,
          COALESCE(observation_count >= {min_obs} AND pct_low_performance >= {threshold!r}, false) AS asset_flag,
          CASE WHEN observation_count < {min_obs} THEN 'Insufficient data'
@@ -150,18 +150,18 @@ scored AS (
               WHEN pct_low_performance >= {threshold!r} THEN 'High'
               WHEN pct_low_performance >= 0.15 THEN 'Moderate'
               ELSE 'Low' END AS severity_tier
-  FROM metrics
+  FROM {metrics}
 ),
-scored2 AS (
+{prefix}scored2 AS (
   SELECT *, CAST(CASE severity_tier WHEN 'Critical' THEN 1 WHEN 'High' THEN 2 WHEN 'Moderate' THEN 3
                      WHEN 'Low' THEN 4 ELSE 5 END AS INTEGER) AS severity_rank
-  FROM scored
+  FROM {prefix}scored
 ),
-ranked AS (
+{prefix}ranked AS (
   SELECT row_number() OVER (ORDER BY severity_rank, pct_low_performance DESC,
                             mean_lux_mean_capped, observation_count DESC,
                             layer_no, source_file, source_row) AS rank_overall, *
-  FROM scored2
+  FROM {prefix}scored2
 )"""
 
 
@@ -442,7 +442,83 @@ SELECT d.device_id, d.total_rows, d.eligible_rows, CAST(COALESCE(dm.matched_rows
 FROM d LEFT JOIN dm ON d.device_id IS NOT DISTINCT FROM dm.device_id
        LEFT JOIN top ON d.device_id IS NOT DISTINCT FROM top.device_id"""
 
-# Query name to reference SQL.
+def _stored_metrics(name: str, stats: str) -> str:
+    """Metrics of registry assets from a table of stored sums."""
+    return f"""
+{name} AS (
+  SELECT s.asset_source, s.asset_id, g.asset_latitude, g.asset_longitude, s.observation_count,
+         s.low_performance_count,
+         s.low_performance_count / s.observation_count AS pct_low_performance,
+         s.lux_mean_sum / s.observation_count AS mean_lux_mean,
+         s.lux_mean_capped_sum / s.observation_count AS mean_lux_mean_capped,
+         s.distance_ft_sum / s.observation_count AS mean_matched_distance_ft,
+         g.FIXTUREWAT, g.LASTUPDATE, g.pole_id, g.Roadway, g.fixture_type, g.power_wattage,
+         g.life_cycle, g.SUBTYPE, g.layer_no, g.source_file, g.source_row
+  FROM (SELECT DISTINCT * FROM {stats}) s JOIN registry g USING (asset_source, asset_id)
+  WHERE s.observation_count > 0
+)"""
+
+
+_MERGED = f"""WITH {_PARSED}, {_REGISTRY},
+bound AS (SELECT max(as_of) AS as_of FROM stored_asset_stats),
+new_rows AS (SELECT * FROM parsed WHERE received_at > (SELECT as_of FROM bound)),
+new_clean AS (SELECT * FROM clean WHERE received_at > (SELECT as_of FROM bound)),
+{_matches(100.0, "new_clean")}, {_STATS},
+stored AS (SELECT DISTINCT * FROM stored_asset_stats),
+merged AS (
+  SELECT asset_source, asset_id, CAST(sum(observation_count) AS BIGINT) AS observation_count,
+         CAST(sum(low_performance_count) AS BIGINT) AS low_performance_count,
+         sum(lux_mean_sum) AS lux_mean_sum, sum(lux_mean_capped_sum) AS lux_mean_capped_sum,
+         sum(distance_ft_sum) AS distance_ft_sum
+  FROM (SELECT asset_source, asset_id, observation_count, low_performance_count, lux_mean_sum,
+               lux_mean_capped_sum, distance_ft_sum FROM stored
+        UNION ALL
+        SELECT asset_source, asset_id, observation_count, low_performance_count, lux_mean_sum,
+               lux_mean_capped_sum, distance_ft_sum FROM stats)
+  GROUP BY ALL
+),
+merged_full AS (
+  SELECT m.*, COALESCE((SELECT max(received_at) FROM new_rows), s.as_of) AS as_of
+  FROM merged m LEFT JOIN stored s USING (asset_source, asset_id)
+)"""
+
+MERGE_STORED_STATS_SQL = f"{_MERGED} SELECT * FROM merged_full"
+
+RESCORE_FROM_STATS_SQL = f"""WITH {_REGISTRY}, {_stored_metrics('metrics', 'stored_asset_stats')}, {_scored()}
+SELECT {_RANKED_COLUMNS} FROM ranked"""
+
+TIER_CHANGES_SQL = f"""{_MERGED},
+{_stored_metrics('before_metrics', 'stored_asset_stats')},
+{_stored_metrics('after_metrics', 'merged')},
+{_scored(metrics='before_metrics', prefix='b_')},
+{_scored(metrics='after_metrics', prefix='a_')}
+SELECT COALESCE(b.asset_source, a.asset_source) AS asset_source, COALESCE(b.asset_id, a.asset_id) AS asset_id,
+       b.severity_tier AS previous_tier, a.severity_tier AS current_tier,
+       b.severity_tier IS DISTINCT FROM a.severity_tier AS changed
+FROM b_scored2 b FULL OUTER JOIN a_scored2 a USING (asset_source, asset_id)"""
+
+READING_COUNTERS_SQL = f"""{_FULL},
+c AS (
+  SELECT count(*) AS total_rows, count(*) FILTER (WHERE eligible) AS eligible_rows,
+         (SELECT count(*) FROM matches) AS matched_rows,
+         count(*) FILTER (WHERE eligible AND p_cap = 0) AS zero_readings_count,
+         CAST(COALESCE(sum(p_flag) FILTER (WHERE eligible), 0) AS BIGINT) AS low_performance_count,
+         max(p_cap) FILTER (WHERE eligible) AS observed_cap_lux,
+         max(p_cap) FILTER (WHERE eligible AND p_flag = 1 AND p_cap > 0) AS observed_cutoff_lux
+  FROM parsed
+)
+SELECT total_rows, eligible_rows, matched_rows, eligible_rows - matched_rows AS unmatched_rows,
+       CASE WHEN eligible_rows > 0 THEN matched_rows / eligible_rows END AS match_rate_of_eligible,
+       CASE WHEN total_rows > 0 THEN matched_rows / total_rows * 100 END AS matched_pct_of_total,
+       zero_readings_count,
+       CASE WHEN total_rows > 0 THEN zero_readings_count / total_rows * 100 END AS zero_readings_pct,
+       low_performance_count,
+       CASE WHEN total_rows > 0 THEN low_performance_count / total_rows * 100 END AS low_performance_share_pct,
+       observed_cap_lux, observed_cutoff_lux
+FROM c"""
+
+# Query name to reference SQL. Jobs whose returned rows equal a batch query's
+# rows share its SQL.
 REFERENCE_SQL = {
     "clean_readings": CLEAN_READINGS_SQL,
     "rejected_readings": REJECTED_READINGS_SQL,
@@ -479,4 +555,14 @@ REFERENCE_SQL = {
     "threshold_sensitivity": THRESHOLD_SENSITIVITY_SQL,
     "tolerance_sensitivity": TOLERANCE_SENSITIVITY_SQL,
     "device_quality_profile": DEVICE_QUALITY_PROFILE_SQL,
+    "merge_stored_stats": MERGE_STORED_STATS_SQL,
+    "rescore_from_stats": RESCORE_FROM_STATS_SQL,
+    "tier_changes": TIER_CHANGES_SQL,
+    "ingest_readings": CLEAN_READINGS_SQL,
+    "ingest_asset_layers": ASSET_REGISTRY_SQL,
+    "prioritize_assets": RANKED_ASSETS_SQL,
+    "stream_asset_stats": ASSET_STATS_SQL,
+    "stream_reading_counters": READING_COUNTERS_SQL,
+    "stream_ranked_assets": RANKED_ASSETS_SQL,
+    "stream_upload_batch_profile": UPLOAD_BATCH_PROFILE_SQL,
 }
