@@ -517,6 +517,90 @@ SELECT total_rows, eligible_rows, matched_rows, eligible_rows - matched_rows AS
        observed_cap_lux, observed_cutoff_lux
 FROM c"""
 
+def _metric_rows(pairs: list[tuple[str, str]], first: int, source: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({first + i} AS BIGINT) AS position, '{name}' AS metric, CAST({expr} AS VARCHAR) AS value FROM {source}"
+        for i, (name, expr) in enumerate(pairs)
+    )
+
+
+def _expected(pairs: list[tuple[str, str]], first: int) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({first + i} AS BIGINT) AS position, '{label}' AS metric, CAST(value AS VARCHAR) AS value "
+        f"FROM upstream_expectations WHERE metric = '{name}'"
+        for i, (name, label) in enumerate(pairs)
+    )
+
+
+def _settings(first: int, source: str) -> str:
+    return _metric_rows(
+        [("join_method", "'nearest_neighbor_haversine_cell_grid'"), ("distance_tolerance_ft", "100.0"),
+         ("min_observations", "20"), ("asset_flag_threshold", "0.3")],
+        first,
+        source,
+    )
+
+
+RISK_SUMMARY_SQL = f"""{_FULL},
+f AS (SELECT (SELECT count(*) FROM parsed) AS total_rows, (SELECT count(*) FROM clean) AS eligible_rows,
+             (SELECT count(*) FROM matches) AS matched_rows),
+k AS (SELECT count(DISTINCT asset_id) AS distinct_ids, count(*) FILTER (WHERE observation_count >= 20) AS meeting,
+             count(*) FILTER (WHERE asset_flag) AS flagged,
+             count(*) FILTER (WHERE severity_tier = 'Critical') AS critical,
+             count(*) FILTER (WHERE severity_tier = 'High') AS high,
+             count(*) FILTER (WHERE severity_tier = 'Moderate') AS moderate,
+             count(*) FILTER (WHERE severity_tier = 'Low') AS low,
+             count(*) FILTER (WHERE severity_tier = 'Insufficient data') AS insufficient,
+             count(*) FILTER (WHERE asset_flag AND severity_tier IN ('Critical', 'High')) AS shown
+      FROM ranked)
+SELECT * FROM (
+{_expected([(m, m) for m in ("ws1_final_csv_total_rows", "ws1_final_csv_zero_readings_pct", "ws1_cutoff_lux",
+                              "ws1_cap_lux", "ws1_baseline_non_zero_underperforming_pct",
+                              "ws1_final_csv_low_performance_pct")], 1)}
+UNION ALL
+{_metric_rows([("total_input_rows", "total_rows"), ("eligible_rows_for_join", "eligible_rows"),
+               ("matched_rows_within_tolerance", "matched_rows"),
+               ("unmatched_rows_beyond_tolerance", "eligible_rows - matched_rows"),
+               ("match_rate_of_eligible_rows", _round("matched_rows / eligible_rows", 6)),
+               ("matched_rows_pct_of_total_input", _round("matched_rows / total_rows * 100", 4))], 7, "f")}
+UNION ALL
+{_metric_rows([("total_assets_with_matches", "distinct_ids"), ("assets_meeting_min_observations", "meeting"),
+               ("flagged_assets_count", "flagged"),
+               ("flagged_assets_pct_of_assets_with_matches", _round("flagged / distinct_ids * 100", 4)),
+               ("critical_assets_count", "critical"), ("high_assets_count", "high"),
+               ("moderate_assets_count", "moderate"), ("low_assets_count", "low"),
+               ("insufficient_data_assets_count", "insufficient"),
+               ("critical_high_assets_shown_on_map", "shown")], 13, "k")}
+UNION ALL
+{_settings(23, "f")}
+) ORDER BY position"""
+
+VALIDATION_REPORT_SQL = f"""WITH {_PARSED},
+p AS (
+  SELECT count(*) AS total_rows,
+         count(*) FILTER (WHERE eligible AND p_cap = 0) AS zero,
+         COALESCE(sum(p_flag) FILTER (WHERE eligible), 0) AS low,
+         max(p_cap) FILTER (WHERE eligible) AS cap,
+         max(p_cap) FILTER (WHERE eligible AND p_flag = 1 AND p_cap > 0) AS cutoff
+  FROM parsed
+)
+SELECT * FROM (
+{_metric_rows([("observed_total_rows_in_input", "total_rows"), ("observed_zero_readings_count", "zero"),
+               ("observed_zero_readings_pct", _round("zero / total_rows * 100", 4)),
+               ("observed_cap_value_used_lux", _round("cap", 6)),
+               ("observed_cutoff_value_used_lux", _round("cutoff", 6)),
+               ("observed_low_performance_count", "low"),
+               ("observed_low_performance_share_pct", _round("low / total_rows * 100", 4))], 1, "p")}
+UNION ALL
+{_expected([("ws1_final_csv_total_rows", "ws1_final_csv_expected_total_rows"),
+            ("ws1_final_csv_zero_readings_pct", "ws1_final_csv_expected_zero_readings_pct"),
+            ("ws1_cap_lux", "ws1_expected_cap_lux"), ("ws1_cutoff_lux", "ws1_expected_cutoff_lux"),
+            ("ws1_baseline_non_zero_underperforming_pct", "ws1_baseline_non_zero_underperforming_pct"),
+            ("ws1_final_csv_low_performance_pct", "ws1_final_csv_expected_low_performance_pct")], 8)}
+UNION ALL
+{_settings(14, "p")}
+) ORDER BY position"""
+
 # Query name to reference SQL. Jobs whose returned rows equal a batch query's
 # rows share its SQL.
 REFERENCE_SQL = {
@@ -565,4 +649,6 @@ REFERENCE_SQL = {
     "stream_reading_counters": READING_COUNTERS_SQL,
     "stream_ranked_assets": RANKED_ASSETS_SQL,
     "stream_upload_batch_profile": UPLOAD_BATCH_PROFILE_SQL,
+    "risk_summary": RISK_SUMMARY_SQL,
+    "validation_report": VALIDATION_REPORT_SQL,
 }

@@ -43,7 +43,17 @@ def _sort_key(row):
     return out
 
 
+def _number(text):
+    try:
+        return float(text)
+    except (TypeError, ValueError):
+        return None
+
+
 def same_value(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, str) and isinstance(b, str) and a != b:
+        x, y = _number(a), _number(b)
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b

@@ -9,7 +9,7 @@ from luxrank.plans.queries_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duck_rows
 
 # Reports whose row order is part of the result.
-ORDERED = {"tier_summary", "source_summary"}
+ORDERED = {"tier_summary", "source_summary", "risk_summary", "validation_report"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
