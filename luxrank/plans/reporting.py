@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,27 @@ SMALL_REPORTS = (
 )
 
 
-def write_csv_reports(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+def write_csv_reports(
+    spark: SparkSession, tables: dict[str, DataFrame], out_root: str, parallel_jobs: int = 4
+) -> DataFrame:
     """Write each table as headed CSV in its own folder, replacing earlier output.
 
-    Small tables become a single file in their row order; large ones keep
-    their sort across ordered part files. Returns (report_name, row_count),
-    with the counts observed while writing.
+    Bounded tables become a single file in their row order; large ones keep
+    their sort across ordered part files. The reports are independent, so
+    their write jobs are submitted together and run side by side. Returns
+    (report_name, row_count), with the counts observed while writing.
     """
     root = out_root.rstrip("/")
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         observed = Observation(name)
         out = df.coalesce(1) if name in SMALL_REPORTS else df
         out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
         out.write.mode("overwrite").option("header", True).csv(f"{root}/{name}")
-        counts.append((name, int(observed.get["rows"])))
+        return name, int(observed.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(lambda item: write(*item), tables.items()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
