@@ -53,5 +53,5 @@ def spread_partitions(df: DataFrame, columns: Iterable[str] | None = None) -> Da
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    names = list(columns) if columns is not None else df.columns
-    return df.repartition(cores, F.xxhash64(*names))
+    present = [c for c in (columns or ()) if c in df.columns]
+    return df.repartition(cores, F.xxhash64(*(present or df.columns)))

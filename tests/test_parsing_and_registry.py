@@ -147,3 +147,15 @@ def test_missing_reading_columns_are_named_in_order(spark):
     raw = B.readings(spark, [("1", "1", "1", "1", "1")]).drop("Lux_mean", "Latitude")
     with pytest.raises(ValueError, match="Latitude, Lux_mean"):
         R.clean_readings(raw)
+
+
+def test_csv_uploads_read_as_text_give_the_same_clean_rows(spark, sf001, tmp_path):
+    from luxrank.sources.tables import load_table, read_readings
+
+    raw = load_table(spark, sf001, "lux_readings").select(*R.READING_COLUMNS, "received_at", "upload_batch")
+    path = str(tmp_path / "uploads")
+    raw.write.option("header", True).csv(path)
+    back = read_readings(spark, path, fmt="csv")
+    assert dict(back.dtypes)["Latitude"] == "string"
+    assert R.clean_readings(back).count() == R.clean_readings(raw).count()
+    assert R.rejected_readings(back).count() == R.rejected_readings(raw).count()
