@@ -11,13 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxrank.functions.rounding import safe_ratio
-from luxrank.operators.nearest import CellIndex, match_typed
-from luxrank.operators.readings import finish_profile, typed_readings
-
-
-def annotate_readings(raw: DataFrame, index: CellIndex, max_distance_ft: float = 100.0) -> DataFrame:
-    """Every raw reading with its typed values, ``_eligible`` and ``_matched``."""
-    return match_typed(typed_readings(raw), index, max_distance_ft, keep_unmatched=True)
+from luxrank.operators.readings import finish_profile
 
 
 def funnel_aggregates() -> list[Column]:
