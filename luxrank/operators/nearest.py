@@ -35,6 +35,7 @@ from luxrank.functions.geo import (
     search_radius_m,
     unit_vector_m,
 )
+from luxrank.operators.readings import rows_where
 from luxrank.session import DEFAULT_BROADCAST_LIMIT_BYTES
 
 # Above DEFAULT_BROADCAST_LIMIT_BYTES of estimated size the cell table is joined
@@ -94,12 +95,21 @@ def asset_cells(registry: DataFrame, max_distance_ft: float) -> DataFrame:
     return keyed.groupBy("_cell").agg(F.collect_list("entry").alias("_candidates"))
 
 
+def registry_size_columns() -> list[Column]:
+    """Row count ``n`` and text length ``t`` of a registry, for the size estimate."""
+    text = F.length("asset_id") + F.length("source_file") + F.length("asset_source")
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(text), F.lit(0)).alias("t")]
+
+
+def cell_bytes_estimate(rows: int, text_bytes: int) -> int:
+    """Upper estimate of the cell table size for a registry of this size."""
+    return _MAX_COPIES * (rows * _ENTRY_BYTES + text_bytes)
+
+
 def estimated_cell_bytes(registry: DataFrame) -> int:
     """Upper estimate of the cell table size, from one pass over the registry."""
-    text = F.length("asset_id") + F.length("source_file") + F.length("asset_source")
-    row = registry.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("t")).first()
-    n, t = int(row["n"] or 0), int(row["t"] or 0)
-    return _MAX_COPIES * (n * _ENTRY_BYTES + t)
+    row = registry.agg(*registry_size_columns()).first()
+    return cell_bytes_estimate(int(row["n"] or 0), int(row["t"] or 0))
 
 
 def build_cell_index(
@@ -213,4 +223,5 @@ def unmatched_readings(typed: DataFrame, index: CellIndex, max_distance_ft: floa
     """Eligible readings with no asset within the tolerance."""
     annotated = match_typed(typed, index, max_distance_ft, keep_unmatched=True)
     columns = [c for c in typed.columns if c != "_eligible"]
-    return annotated.filter(F.col("_eligible") & ~F.col("_matched")).select(*columns)
+    flagged = annotated.withColumn("_unmatched", F.col("_eligible") & ~F.col("_matched"))
+    return rows_where(flagged, "_unmatched", columns)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from luxrank.operators import funnel as funnel_ops
 from luxrank.operators import nearest, readings, registry, reports, scoring, stats
-from luxrank.session import write_and_read
+from luxrank.session import DEFAULT_BROADCAST_LIMIT_BYTES, write_and_read
 from luxrank.settings import MatchSettings, ScoreSettings
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
 from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
@@ -41,6 +41,7 @@ class Prioritization:
         self.match = match
         self.score = score
         self._broadcast = broadcast
+        self._registry_size: tuple[int, int] | None = None
         if registry is not None:
             self.__dict__["registry"] = registry
 
@@ -72,12 +73,24 @@ class Prioritization:
 
     @cached_property
     def registry(self) -> DataFrame:
-        """The asset registry, written once so every step reads the same small table."""
-        return write_and_read(registry.build_registry(self.layers), "registry")
+        """The asset registry, written once so every step reads the same small table.
+
+        Its size is observed while it is written, for the broadcast check of
+        the cell index.
+        """
+        size = Observation("registry_size")
+        built = registry.build_registry(self.layers).observe(size, *nearest.registry_size_columns())
+        written = write_and_read(built, "registry")
+        self._registry_size = (int(size.get["n"]), int(size.get["t"]))
+        return written
 
     @cached_property
     def index(self) -> nearest.CellIndex:
-        return nearest.build_cell_index(self.registry, self.tolerance, broadcast=self._broadcast)
+        assets = self.registry
+        broadcast = self._broadcast
+        if broadcast is None and self._registry_size is not None:
+            broadcast = nearest.cell_bytes_estimate(*self._registry_size) <= DEFAULT_BROADCAST_LIMIT_BYTES
+        return nearest.build_cell_index(assets, self.tolerance, broadcast=broadcast)
 
     @cached_property
     def clean(self) -> DataFrame:
