@@ -417,7 +417,7 @@ FROM g GROUP BY ALL"""
 
 def _tolerance_row(t: float) -> str:
     return f"""(WITH {_PARSED}, {_REGISTRY}, {_matches(t)}, {_STATS}
-SELECT {float(t)!r} AS max_distance_ft, count(*) AS matched_rows,
+SELECT CAST({float(t)!r} AS DOUBLE) AS max_distance_ft, count(*) AS matched_rows,
        (SELECT count(*) FROM stats) AS assets_with_matches,
        (SELECT count(*) FROM metrics WHERE observation_count >= 20 AND pct_low_performance >= 0.3) AS flagged_assets,
        avg(matched_distance_ft) AS mean_matched_distance_ft

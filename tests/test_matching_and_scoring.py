@@ -171,3 +171,15 @@ def test_popup_decimals_are_correctly_rounded(spark):
     df = spark.createDataFrame([(1.005,), (0.125,), (28.125,), (2.675,), (1234567.891,)], "x double")
     got = [r[0] for r in df.select(reports.fixed_decimals(F.col("x"), 2)).collect()]
     assert got == [f"{v:.2f}" for v in (1.005, 0.125, 28.125, 2.675, 1234567.891)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_hot_asset_with_a_third_of_the_readings(spark, broadcast):
+    assets = [(str(i), 10.0 + i * 0.001, 20.0) for i in range(30)]
+    spread = [(10.0 + (i % 30) * 0.001 + 0.00001, 20.0) for i in range(600)]
+    parked = [(10.0 + 0.00002, 20.0)] * 300  # made-up parked sensor beside asset "0"
+    _, _, _, matches = _match(spark, assets, [(repr(a), repr(b)) for a, b in spread + parked], 100.0, broadcast)
+    counts = {r.asset_id: r.observation_count for r in stats.asset_stats(matches).collect()}
+    assert counts["0"] == 320
+    assert sum(counts.values()) == 900
+    assert all(counts[str(i)] == 20 for i in range(1, 30))
