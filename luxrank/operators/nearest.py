@@ -36,10 +36,10 @@ from luxrank.functions.geo import (
     unit_vector_m,
 )
 from luxrank.operators.readings import rows_where
-from luxrank.session import DEFAULT_BROADCAST_LIMIT_BYTES
+from luxrank.session import broadcast_limit
 
-# Above DEFAULT_BROADCAST_LIMIT_BYTES of estimated size the cell table is joined
-# by shuffling readings on the cell key instead of being broadcast.
+# Above the session's broadcast limit of estimated size the cell table is
+# joined by shuffling readings on the cell key instead of being broadcast.
 # Rough bytes per candidate entry besides its text fields.
 _ENTRY_BYTES = 96
 # Most cells one asset can be copied into.
@@ -116,11 +116,15 @@ def build_cell_index(
     registry: DataFrame,
     max_distance_ft: float,
     broadcast: bool | None = None,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    broadcast_limit_bytes: int | None = None,
 ) -> CellIndex:
-    """Cell table for a registry; broadcast only when its checked size is small."""
+    """Cell table for a registry; broadcast only when its checked size is small.
+
+    The limit defaults to the session's broadcast limit (see ``broadcast_limit``).
+    """
     if broadcast is None:
-        broadcast = estimated_cell_bytes(registry) <= broadcast_limit_bytes
+        limit = broadcast_limit(registry.sparkSession) if broadcast_limit_bytes is None else broadcast_limit_bytes
+        broadcast = estimated_cell_bytes(registry) <= limit
     return CellIndex(asset_cells(registry, max_distance_ft), cell_edge_m(max_distance_ft), broadcast)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from luxrank.operators import funnel as funnel_ops
 from luxrank.operators import nearest, readings, registry, reports, scoring, stats
-from luxrank.session import DEFAULT_BROADCAST_LIMIT_BYTES, write_and_read
+from luxrank.session import broadcast_limit, write_and_read
 from luxrank.settings import MatchSettings, ScoreSettings
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
 from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
@@ -89,7 +89,8 @@ class Prioritization:
         assets = self.registry
         broadcast = self._broadcast
         if broadcast is None and self._registry_size is not None:
-            broadcast = nearest.cell_bytes_estimate(*self._registry_size) <= DEFAULT_BROADCAST_LIMIT_BYTES
+            limit = broadcast_limit(assets.sparkSession)
+            broadcast = nearest.cell_bytes_estimate(*self._registry_size) <= limit
         return nearest.build_cell_index(assets, self.tolerance, broadcast=broadcast)
 
     @cached_property

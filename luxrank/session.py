@@ -54,22 +54,33 @@ def write_and_read(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Largest estimated size of a table broadcast to every executor by the jobs.
+# Largest estimated size of a table broadcast to every executor by the jobs,
+# unless the session sets BROADCAST_LIMIT_CONF.
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+BROADCAST_LIMIT_CONF = "spark.luxrank.broadcastLimitBytes"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The broadcast size limit of a session, in bytes."""
+    value = spark.conf.get(BROADCAST_LIMIT_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(
-    df: DataFrame, row_bytes: int, text_columns: tuple[str, ...] = (), limit: int = DEFAULT_BROADCAST_LIMIT_BYTES
+    df: DataFrame, row_bytes: int, text_columns: tuple[str, ...] = (), limit: int | None = None
 ) -> DataFrame:
     """Mark a join side for broadcast when a size check says it fits.
 
     The check is one aggregation over the table: its row count times
-    ``row_bytes`` plus the length of its text columns. Beyond the limit the
-    table is returned unmarked and Spark joins it by shuffling both sides.
+    ``row_bytes`` plus the length of its text columns. The limit defaults to
+    the session's ``spark.luxrank.broadcastLimitBytes`` (256 MB if unset).
+    Beyond it the table is returned unmarked and Spark joins it by shuffling
+    both sides.
     """
     from pyspark.sql import functions as F
 
     text = sum((F.coalesce(F.length(c), F.lit(0)) for c in text_columns), F.lit(0))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("t")).first()
     size = int(row["n"] or 0) * row_bytes + int(row["t"] or 0)
+    limit = broadcast_limit(df.sparkSession) if limit is None else limit
     return F.broadcast(df) if size <= limit else df
