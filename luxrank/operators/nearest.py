@@ -38,16 +38,11 @@ from luxrank.functions.geo import (
 from luxrank.operators.readings import rows_where
 from luxrank.session import broadcast_limit
 
-# Above the session's broadcast limit of estimated size the cell table is
-# joined by shuffling readings on the cell key instead of being broadcast.
 # Rough bytes per candidate entry besides its text fields.
 _ENTRY_BYTES = 96
 # Most cells one asset can be copied into.
 _MAX_COPIES = 8
 
-MATCH_COLUMNS = ["asset_source", "asset_id", "matched_distance_ft"]
-
-
 @dataclass(frozen=True)
 class CellIndex:
     """Candidate assets per grid cell, and how to join readings to it."""
@@ -120,7 +115,9 @@ def build_cell_index(
 ) -> CellIndex:
     """Cell table for a registry; broadcast only when its checked size is small.
 
-    The limit defaults to the session's broadcast limit (see ``broadcast_limit``).
+    The limit defaults to the session's broadcast limit (see
+    ``broadcast_limit``). Above it, readings are shuffled on the cell key into
+    a shuffled hash join that builds on the cell table.
     """
     if broadcast is None:
         limit = broadcast_limit(registry.sparkSession) if broadcast_limit_bytes is None else broadcast_limit_bytes
