@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity
+from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity, stats
 from luxrank.plans.prioritize import Prioritization
 from luxrank.session import broadcast_if_small, scratch_path
 from luxrank.sources.store import VersionedTable
@@ -374,3 +374,8 @@ def device_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     from luxrank.operators.funnel import device_quality_profile as profile
 
     return profile(_run(spark, folder).annotated)
+
+
+def asset_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and survey month: observations and low share."""
+    return stats.asset_trend(_run(spark, folder).matches)

@@ -601,6 +601,14 @@ UNION ALL
 {_settings(14, "p")}
 ) ORDER BY position"""
 
+ASSET_TREND_SQL = f"""{_FULL}
+SELECT m.asset_source, m.asset_id,
+       date_trunc('month', COALESCE(r.captured_at, r.received_at)) AS survey_month,
+       count(*) AS observation_count, CAST(sum(m.low_performance) AS BIGINT) AS low_performance_count,
+       sum(m.low_performance) / count(*) AS pct_low_performance
+FROM matches m JOIN readings_numbered r USING (rid)
+GROUP BY ALL"""
+
 # Query name to reference SQL. Jobs whose returned rows equal a batch query's
 # rows share its SQL.
 REFERENCE_SQL = {
@@ -651,4 +659,5 @@ REFERENCE_SQL = {
     "stream_upload_batch_profile": UPLOAD_BATCH_PROFILE_SQL,
     "risk_summary": RISK_SUMMARY_SQL,
     "validation_report": VALIDATION_REPORT_SQL,
+    "asset_trend": ASSET_TREND_SQL,
 }
