@@ -37,7 +37,8 @@ class Prioritization:
         self.raw_readings = raw_readings
         self.streetlights = streetlights
         self.traffic = traffic
-        self.expectations = expectations
+        self._expectations = expectations
+        self._expectations_source: tuple[SparkSession, str] | None = None
         self.match = match
         self.score = score
         self._broadcast = broadcast
@@ -54,14 +55,23 @@ class Prioritization:
         score: ScoreSettings = ScoreSettings(),
     ) -> Prioritization:
         """A run over the survey tables of a folder of Parquet files."""
-        return cls(
+        run = cls(
             spread_partitions(load_table(spark, folder, "lux_readings"), READING_COLUMNS),
             load_table(spark, folder, "streetlight_layer"),
             load_table(spark, folder, "traffic_light_layer"),
-            load_table(spark, folder, "upstream_expectations"),
+            None,
             match,
             score,
         )
+        run._expectations_source = (spark, folder)
+        return run
+
+    @property
+    def expectations(self) -> DataFrame | None:
+        """Upstream figures for the reports, read from the folder when first needed."""
+        if self._expectations is None and self._expectations_source is not None:
+            self._expectations = load_table(*self._expectations_source, "upstream_expectations")
+        return self._expectations
 
     @property
     def tolerance(self) -> float:
