@@ -27,14 +27,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-# One random value per byte; A-Z share those of a-z, which folds case.
-_VALUES = _byte_values()
+# One random value per byte, and a table in which A-Z share those of a-z.
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+_FOLDED = _EXACT.copy()
+_FOLDED[ord("A") : ord("Z") + 1] = _EXACT[ord("a") : ord("z") + 1]
 
 
 def _table(ranges: list[tuple[int, int]]) -> np.ndarray:
@@ -108,15 +104,16 @@ def word_spans(
         at = stop
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Running sums of the bytes' values times powers, from which any span's hash follows."""
+    values = _FOLDED if fold_case else _EXACT
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.multiply(_VALUES[data], _POWERS.get(len(data) + 1)[0][: len(data)], out=sums[1:])
+    np.multiply(values[data], _POWERS.get(len(data) + 1)[0][: len(data)], out=sums[1:])
     return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash for each span of bytes, equal for equal bytes up to the case of A-Z."""
+    """A hash for each span of bytes, equal for equal bytes (up to the case of A-Z if the sums fold it)."""
     return mix((sums[ends] - sums[starts]) * _POWERS.get(len(sums))[1][starts])
 
 
