@@ -119,6 +119,7 @@ def benchmark_overlap(
     item_column: str = "item_id",
     window: int = WINDOW_WORDS,
     block_words: int = BLOCK_WORDS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Which words of each document stand inside a benchmark window.
 
@@ -126,6 +127,7 @@ def benchmark_overlap(
     to the case of A-Z. An item shorter than a window is one window; texts and
     items without words match nothing. Returns, per document, ``n_words``,
     ``n_hit`` and ``items`` (the sorted, distinct ids of the items, as text).
+    Columns named in ``keep`` are passed on.
     """
     indexes = []
     for words, bounds, names in _blocks(benchmark, item_column, text_column, block_words):
@@ -146,12 +148,19 @@ def benchmark_overlap(
                 items[text].add(name)
         hits = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])[bounds]
         yield pa.record_batch(
-            [part.column("id"), np.diff(bounds), np.diff(hits), pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
-            [id_column, "n_words", "n_hit", "items"],
+            [
+                part.column("id"),
+                *(part.column(c) for c in keep),
+                np.diff(bounds),
+                np.diff(hits),
+                pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+            ],
+            [id_column, *keep, "n_words", "n_hit", "items"],
         )
 
-    schema = f"{id_column} {type_of(documents, id_column)}, n_words bigint, n_hit bigint, items array<string>"
-    return map_text(documents, id_column, text_column, match, schema)
+    passed = "".join(f"`{c}` {type_of(documents, c)}, " for c in keep)
+    schema = f"{id_column} {type_of(documents, id_column)}, {passed}n_words bigint, n_hit bigint, items array<string>"
+    return map_text(documents, id_column, text_column, match, schema, keep)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
