@@ -7,10 +7,11 @@ defaults, two sets at the threshold miss every common bucket with probability
 cost nothing further.
 
 Buckets are not expanded into pairs. First each member is compared with one
-member of its bucket, which is another one in each band. That joins nearly all
-of a group; after it, only members outside their bucket's largest component are
-compared with the bucket's members in other components. No link between
-components is lost this way, and the rest would not change them.
+member of its bucket, which is another one in each band. That joins most of a
+group. Where members of common buckets are still in several components, their
+sets are held against each other in blocks of bounded size, and only links that
+join components are returned. No such link is lost this way, and the others
+would not change the components.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from luxrank.sources.tables import load_table
 
 BANDS = 20
 BAND_ROWS = 4
+# Shingles of a cluster that a task compares with each other at once (16 MB).
+BLOCK_SHINGLES = 1 << 21
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +76,31 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def links_between(sets: pa.ListArray, components: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the components of some sets: pairs of row numbers.
+
+    Each row outside the largest component is held against all rows at once.
+    Components that a link joins are one from then on.
+    """
+    _, part = np.unique(components, return_inverse=True)
+    shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    bounds = np.append(0, np.cumsum(sets.value_lengths().to_numpy()))
+    size, inside = np.diff(bounds), np.zeros(len(shingle) + 1, dtype=bool)
+    links: list[tuple[int, int]] = []
+    for row in np.flatnonzero(part != np.bincount(part).argmax()).tolist():
+        own = shingle[bounds[row] : bounds[row + 1]]
+        inside[own] = True
+        common = np.add.reduceat(inside[shingle], bounds[:-1], dtype=np.int64)
+        inside[own] = False
+        similar = np.flatnonzero((common * (100 + percent) >= (size + size[row]) * percent) & (part != part[row]))
+        for other in similar.tolist():
+            if part[other] != part[row]:
+                links.append((row, other))
+                part[part == part[other]] = part[row]
+    pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
+
+
 def near_duplicates(
     df: DataFrame,
     id_column: str = "doc_id",
@@ -151,29 +179,37 @@ def near_duplicates(
     stars = members.where("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
     links = write_and_read(linked(stars), "star-links")
     reached = connected_components(links)
+    clusters = connected_components(stars)
     placed = write_and_read(
-        members.join(reached, members.member == reached.node, "left")
-        .select("bucket", "member", "n", "centre", F.coalesce("component", "member").alias("component")),
+        members.select("member", "n").distinct()
+        .join(clusters.select(F.col("node").alias("member"), F.col("component").alias("cluster")), "member", "left")
+        .join(reached.select(F.col("node").alias("member"), "component"), "member", "left")
+        .select("member", "n", F.coalesce("cluster", "member").alias("cluster"), F.coalesce("component", "member").alias("component")),
         "placed-members",
     )
-    largest = write_and_read(
-        placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1")
-        .select("bucket", F.col("top.component").alias("largest")),
-        "largest-parts",
+    # The two members of a cluster of two have been compared already.
+    split = write_and_read(
+        placed.groupBy("cluster")
+        .agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("size"), F.sum("n").alias("total"))
+        .where("a <> b AND size > 2")
+        .select("cluster", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks")),
+        "split-clusters",
     )
-    split = write_and_read(placed.join(largest, "bucket"), "split-buckets")
-    outside = split.where("component <> largest AND member <> centre")
-    other = split.where("member <> centre").select(
-        "bucket", F.col("member").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b")
+    own = F.pmod(F.xxhash64("member"), F.col("blocks"))
+    dealt = (
+        placed.join(split, "cluster")
+        .select("member", "cluster", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select(F.col("member").alias("id"), "cluster", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     )
-    rest = (
-        outside.join(other, "bucket")
-        .where((F.col("component") != F.col("component_b")) & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-        .select(F.least("member", "b").alias("a"), F.greatest("member", "b").alias("b"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b = links_between(table["shingles"].combine_chunks(), table["component"].to_numpy(), percent)
+        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
+
+    late = write_and_read(
+        dealt.join(content, "id").groupBy("cluster", "x", "y").applyInArrow(compare, f"a {id_type}, b {id_type}"),
+        "late-links",
     )
-    late = write_and_read(linked(rest), "late-links")
     if not late.isEmpty():
         reached = connected_components(late.union(reached))
     ids = classes.select(*same_set, "member").join(reached, F.col("member") == F.col("node"), "left")
