@@ -7,25 +7,32 @@ and assets can be scored again from the stored sums alone.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxrank.operators.registry import KEY
 from luxrank.operators.scoring import rank_scored, ranked_table, score_assets
-from luxrank.operators.stats import STATS_COLUMNS, SUM_COLUMNS, asset_metrics, asset_stats, merge_stats
+from luxrank.operators.stats import STATS_COLUMNS, SUM_COLUMNS, asset_metrics, asset_stats
 from luxrank.settings import ScoreSettings
 
 STORED_COLUMNS = [*STATS_COLUMNS, "as_of"]
 
 
-def stored_as_of(stored: DataFrame) -> dt.datetime | None:
-    """The greatest ``as_of`` of a stored table: one value, read on the driver."""
-    return stored.agg(F.max("as_of")).first()[0]
+def _latest(df: DataFrame, column: str) -> int | None:
+    """The greatest time of a column, in microseconds since 1970 so that no time zone applies."""
+    return df.agg(F.unix_micros(F.max(column))).first()[0]
+
+
+def _time(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def stored_as_of(stored: DataFrame) -> int | None:
+    """The greatest ``as_of`` of a stored table, in microseconds since 1970."""
+    return _latest(stored, "as_of")
 
 
-def new_readings(readings: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+def new_readings(readings: DataFrame, as_of: int | None) -> DataFrame:
     """Readings uploaded after ``as_of``; all of them when there is none.
 
     The bound is a literal, so the filter reaches the Parquet scan and only
@@ -33,25 +40,26 @@ def new_readings(readings: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """
     if as_of is None:
         return readings
-    return readings.filter(F.col("received_at") > F.lit(as_of))
+    return readings.filter(F.col("received_at") > _time(as_of))
 
 
-def latest_upload(readings: DataFrame) -> dt.datetime | None:
-    """The greatest ``received_at`` of some readings: one value, read on the driver."""
-    return readings.agg(F.max("received_at")).first()[0]
+def latest_upload(readings: DataFrame) -> int | None:
+    """The greatest ``received_at`` of some readings, in microseconds since 1970."""
+    return _latest(readings, "received_at")
 
 
-def fold_new_stats(stored: DataFrame, new_matches: DataFrame, new_as_of: dt.datetime | None) -> DataFrame:
+def fold_new_stats(stored: DataFrame, new_matches: DataFrame, new_as_of: int | None) -> DataFrame:
     """Stored sums plus the sums of newly matched readings, per asset.
 
     ``new_as_of`` is the greatest upload time of the new readings, matched or
-    not; it becomes the ``as_of`` of every row, which otherwise stays.
+    not; it becomes the ``as_of`` of every row, which otherwise stays. Both
+    sides are added up in one grouping.
     """
-    stored = stored.select(*STORED_COLUMNS).dropDuplicates()
-    merged = merge_stats(stored.select(*STATS_COLUMNS), asset_stats(new_matches))
-    out = merged.join(stored.select(*KEY, "as_of"), KEY, "left")
-    as_of = F.col("as_of") if new_as_of is None else F.lit(new_as_of).cast("timestamp")
-    return out.select(*STATS_COLUMNS, as_of.alias("as_of"))
+    added = asset_stats(new_matches).withColumn("as_of", F.lit(None).cast("timestamp"))
+    both = stored.select(*STORED_COLUMNS).dropDuplicates().unionByName(added)
+    as_of = F.col("as_of") if new_as_of is None else _time(new_as_of)
+    merged = both.groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in SUM_COLUMNS), F.max("as_of").alias("as_of"))
+    return merged.select(*STATS_COLUMNS, as_of.alias("as_of"))
 
 
 def stats_from_stored(stored: DataFrame) -> DataFrame:

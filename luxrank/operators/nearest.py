@@ -36,12 +36,15 @@ from luxrank.functions.geo import (
     unit_vector_m,
 )
 from luxrank.operators.readings import rows_where
-from luxrank.session import broadcast_limit
+from luxrank.session import broadcast_limit, write_and_read
 
 # Rough bytes per candidate entry besides its text fields.
 _ENTRY_BYTES = 96
 # Most cells one asset can be copied into.
 _MAX_COPIES = 8
+# Keys that a cell's readings are dealt to in a stream with a large registry.
+STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -122,7 +125,10 @@ def build_cell_index(
     if broadcast is None:
         limit = broadcast_limit(registry.sparkSession) if broadcast_limit_bytes is None else broadcast_limit_bytes
         broadcast = estimated_cell_bytes(registry) <= limit
-    return CellIndex(asset_cells(registry, max_distance_ft), cell_edge_m(max_distance_ft), broadcast)
+    cells = asset_cells(registry, max_distance_ft)
+    # Only a join whose sides come straight from a shuffle can have its hot
+    # keys split, so the grouped cells are written before they are joined.
+    return CellIndex(cells if broadcast else write_and_read(cells, "asset-cells"), cell_edge_m(max_distance_ft), broadcast)
 
 
 def _winner(lat: Column, lon: Column, max_distance_ft: float) -> Column:
@@ -173,10 +179,20 @@ def match_readings(
     key are evaluated once per reading, after any repartitioning.
     """
     cells = index.cells.hint("broadcast") if index.broadcast else index.cells.hint("shuffle_hash")
-    keyed = readings.withColumn("_cell", cell_of(F.col(lat), F.col(lon), index.edge_m))
-    joined = keyed.join(cells, on="_cell", how="left")
+    cell = cell_of(F.col(lat), F.col(lon), index.edge_m)
+    keys = ["_cell"]
+    if not index.broadcast:
+        # Cells are never negative: readings without a position spread over keys that match none.
+        cell = F.coalesce(cell, -1 - F.pmod(F.xxhash64(*readings.columns), F.lit(1 << 20)))
+    keyed = readings.withColumn("_cell", cell)
+    if not index.broadcast and readings.isStreaming:
+        # Streams do not split hot keys at run time, so each cell gets several.
+        keys.append("_salt")
+        keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*readings.columns), F.lit(STREAM_SALTS)).cast("int"))
+        cells = index.cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))).hint("shuffle_hash")
+    joined = keyed.join(cells, on=keys, how="left")
     unpack = F.inline_outer if keep_unmatched else F.inline
-    kept = [c for c in joined.columns if c not in ("_cell", "_candidates")]
+    kept = [c for c in joined.columns if c not in ("_cell", "_salt", "_candidates")]
     joined = joined.withColumns({"_r_phi": F.radians(lat), "_r_lam": F.radians(lon)})
     joined = joined.withColumn("_r_cos", F.cos("_r_phi"))
     winner = _winner(F.col("_r_phi"), F.col("_r_lam"), max_distance_ft)

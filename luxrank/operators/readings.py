@@ -40,7 +40,7 @@ def parsed_values(df: DataFrame) -> dict[str, Column]:
 
 def with_parsed(df: DataFrame) -> DataFrame:
     """Add the parsed values under ``_p_*`` names and an ``_eligible`` flag."""
-    require_columns(df, READING_COLUMNS, "readings")
+    require_columns(("readings", df, READING_COLUMNS))
     parsed = df.withColumns({f"_p_{k}": v for k, v in parsed_values(df).items()})
     lat, lon = F.col("_p_Latitude"), F.col("_p_Longitude")
     present = [F.col(f"_p_{k}").isNotNull() for k in READING_COLUMNS]

@@ -60,14 +60,14 @@ def is_excluded(text: Column, phrase: str) -> Column:
 def exclude_service_meters(traffic: DataFrame, spec: LayerSpec = TRAFFIC_LAYER) -> DataFrame:
     """Traffic rows that are not service meters, with the subtype trimmed."""
     column, phrase = spec.exclude
-    require_columns(traffic, [column], spec.source)
+    require_columns((spec.source, traffic, [column]))
     trimmed = traffic.withColumn(column, strip_space(column))
     return trimmed.filter(~is_excluded(F.col(column), phrase))
 
 
 def _tagged_layer(df: DataFrame, spec: LayerSpec) -> DataFrame:
     """Standard columns plus ``_reject``: why the row leaves the registry, if it does."""
-    require_columns(df, spec.required, spec.source)
+    require_columns((spec.source, df, spec.required))
     lat = F.col(spec.lat_column).try_cast("double")
     lon = F.col(spec.lon_column).try_cast("double")
     attrs = {}
@@ -134,7 +134,11 @@ def build_registry(layers: Sequence[tuple[DataFrame, LayerSpec]]) -> DataFrame:
 
 
 def registry_rejects(layers: Sequence[tuple[DataFrame, LayerSpec]]) -> DataFrame:
-    """Every layer row the registry leaves out, with the first reason that applies."""
+    """Every layer row the registry leaves out, with the first reason that applies.
+
+    Repeated ids are told apart by ``source_file`` and ``source_row``, so both are required.
+    """
+    require_columns(*((spec.source, df, ("source_file", "source_row")) for df, spec in layers))
     tagged = tagged_layers(layers)
     registry = _first_per_asset(tagged.filter(F.col("_reject").isNull()))
     row_key = ["asset_source", "source_file", "source_row"]

@@ -96,12 +96,13 @@ def asset_metrics(stats: DataFrame, registry: DataFrame, keep_order: bool = Fals
 def asset_trend(matches: DataFrame) -> DataFrame:
     """Per asset and survey month: matched readings, low flags and low share.
 
-    The month is that of ``captured_at``, or of ``received_at`` when the
+    The month, in UTC, is that of ``captured_at``, or of ``received_at`` when the
     capture time is missing. Comparing months shows whether a light is getting
     worse between survey campaigns. Grouping is by asset and month, with
     map-side partial sums, so a busy asset is never gathered in one task.
     """
-    month = F.date_trunc("month", F.coalesce(F.col("captured_at"), F.col("received_at")))
+    utc = F.to_utc_timestamp(F.coalesce(F.col("captured_at"), F.col("received_at")), F.current_timezone())
+    month = F.date_trunc("month", utc)
     per_month = matches.groupBy(*KEY, month.alias("survey_month")).agg(
         F.count(F.lit(1)).alias("observation_count"),
         F.sum("low_performance").cast("long").alias("low_performance_count"),

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from luxrank.operators.readings import rejected_readings, rows_where, typed_readings
 from luxrank.operators.registry import build_registry, registry_rejects
-from luxrank.session import broadcast_if_small
+from luxrank.session import broadcast_if_small, write_and_read
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
 from luxrank.sources.store import HadoopPaths
 from luxrank.sources.tables import READING_COLUMNS, require_columns, require_rows
@@ -59,7 +59,7 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
     (ineligible rows with their reason) and ``commits`` (one row per loaded
     batch). Fails naming the missing required columns, sorted.
     """
-    require_columns(raw, READING_COLUMNS, "readings")
+    require_columns(("readings", raw, (*READING_COLUMNS, BATCH)))
     root = out_root.rstrip("/")
     commits_path = f"{root}/commits"
     done = committed_runs(spark, root)
@@ -94,17 +94,16 @@ def ingest_asset_layers(
     """Write the asset registry and its quarantine; return the registry.
 
     Fails naming a layer's missing required columns, on an empty layer and on
-    a registry without a valid asset. Rerunning replaces both tables.
+    a registry without a valid asset, and then leaves earlier tables as they
+    are. Rerunning replaces both tables.
     """
     layers = [(streetlights, STREETLIGHT_LAYER), (traffic, TRAFFIC_LAYER)]
-    for df, spec in layers:
-        require_columns(df, spec.required, spec.source)
+    require_columns(*((spec.source, df, spec.required) for df, spec in layers))
     for df, spec in layers:
         require_rows(df, spec.source)
-    registry = build_registry(layers)
+    registry = write_and_read(build_registry(layers), "new-registry")
+    require_rows(registry, "asset registry")
     root = out_root.rstrip("/")
     registry.write.mode("overwrite").parquet(f"{root}/registry")
-    written = spark.read.parquet(f"{root}/registry")
-    require_rows(written, "asset registry")
     registry_rejects(layers).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return written
+    return spark.read.parquet(f"{root}/registry")

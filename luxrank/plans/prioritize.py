@@ -17,7 +17,7 @@ from luxrank.operators import nearest, readings, registry, reports, scoring, sta
 from luxrank.session import broadcast_limit, write_and_read
 from luxrank.settings import MatchSettings, ScoreSettings
 from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER
-from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
+from luxrank.sources.tables import load_readings, load_table
 
 
 class Prioritization:
@@ -25,7 +25,7 @@ class Prioritization:
 
     def __init__(
         self,
-        raw_readings: DataFrame,
+        raw_readings: DataFrame | None,
         streetlights: DataFrame,
         traffic: DataFrame,
         expectations: DataFrame | None = None,
@@ -34,11 +34,11 @@ class Prioritization:
         broadcast: bool | None = None,
         registry: DataFrame | None = None,
     ):
-        self.raw_readings = raw_readings
+        self._raw_readings = raw_readings
         self.streetlights = streetlights
         self.traffic = traffic
         self._expectations = expectations
-        self._expectations_source: tuple[SparkSession, str] | None = None
+        self._source: tuple[SparkSession, str] | None = None
         self.match = match
         self.score = score
         self._broadcast = broadcast
@@ -56,21 +56,28 @@ class Prioritization:
     ) -> Prioritization:
         """A run over the survey tables of a folder of Parquet files."""
         run = cls(
-            spread_partitions(load_table(spark, folder, "lux_readings"), READING_COLUMNS),
+            None,
             load_table(spark, folder, "streetlight_layer"),
             load_table(spark, folder, "traffic_light_layer"),
             None,
             match,
             score,
         )
-        run._expectations_source = (spark, folder)
+        run._source = (spark, folder)
         return run
 
+    @property
+    def raw_readings(self) -> DataFrame:
+        """The readings as uploaded, read from the folder when first needed."""
+        if self._raw_readings is None:
+            self._raw_readings = load_readings(*self._source)
+        return self._raw_readings
+
     @property
     def expectations(self) -> DataFrame | None:
         """Upstream figures for the reports, read from the folder when first needed."""
-        if self._expectations is None and self._expectations_source is not None:
-            self._expectations = load_table(*self._expectations_source, "upstream_expectations")
+        if self._expectations is None and self._source is not None:
+            self._expectations = load_table(*self._source, "upstream_expectations")
         return self._expectations
 
     @property
@@ -164,7 +171,7 @@ class Prioritization:
         return funnel_ops.profile_from_groups(self.reading_groups)
 
     def risk_counts(self) -> DataFrame:
-        return reports.risk_counts(self.ranked, self.score)
+        return reports.risk_counts(self.scored, self.score)
 
     def risk_summary(self) -> DataFrame:
         return reports.risk_summary(self.expectations, self.funnel(), self.risk_counts(), self.match, self.score)

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity, stats
+from luxrank.plans.merge import merged_stats, update_stored_stats
 from luxrank.plans.prioritize import Prioritization
 from luxrank.session import broadcast_if_small, scratch_path
 from luxrank.sources.store import VersionedTable
-from luxrank.sources.tables import READING_COLUMNS, load_table, spread_partitions
+from luxrank.sources.tables import load_readings, load_table
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_partitions(load_table(spark, folder, "lux_readings"), READING_COLUMNS)
+    return load_readings(spark, folder)
 
 
 def _run(spark: SparkSession, folder: str) -> Prioritization:
@@ -214,17 +215,17 @@ def risk_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Assets per tier."""
-    return reports.tier_summary(_run(spark, folder).ranked_table())
+    return reports.tier_summary(_run(spark, folder).scored)
 
 
 def source_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-source summary with the exact median."""
-    return reports.source_summary(_run(spark, folder).ranked_table())
+    return reports.source_summary(_run(spark, folder).scored)
 
 
 def approx_source_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-source summary with an approximate median."""
-    return reports.approx_source_summary(_run(spark, folder).ranked_table())
+    return reports.approx_source_summary(_run(spark, folder).scored)
 
 
 def observation_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +240,8 @@ def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed figures beside the expected upstream figures."""
-    return _run(spark, folder).validation_report()
+    expectations = load_table(spark, folder, "upstream_expectations")
+    return reports.validation_report(expectations, reading_profile(spark, folder))
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +281,7 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Load reading uploads batch by batch into a typed table and a quarantine."""
     from luxrank.plans.ingest import ingest_readings as ingest
 
-    return ingest(spark, load_table(spark, folder, "lux_readings"), scratch_path(spark, "readings"))
+    return ingest(spark, load_readings(spark, folder), scratch_path(spark, "readings"))
 
 
 def ingest_asset_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,22 +296,11 @@ def ingest_asset_layers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _merged_stats(spark: SparkSession, folder: str, run: Prioritization) -> DataFrame:
-    stored = load_table(spark, folder, "stored_asset_stats")
-    as_of = campaign.stored_as_of(stored)
-    fresh = campaign.new_readings(run.raw_readings, as_of)
-    fresh_run = Prioritization(
-        fresh, run.streetlights, run.traffic, match=run.match, score=run.score, registry=run.registry
-    )
-    return campaign.fold_new_stats(stored, fresh_run.matches, campaign.latest_upload(fresh))
-
-
 def merge_stored_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored per-asset sums with the newer uploads folded in, written as a new version."""
-    run = _run(spark, folder)
-    store = VersionedTable(spark, scratch_path(spark, "asset_stats"))
-    store.write(_merged_stats(spark, folder, run))
-    return store.read()
+    """Stored per-asset sums with the newer uploads folded in, as the stored table's next version."""
+    path = scratch_path(spark, "asset_stats")
+    VersionedTable(spark, path).write(load_table(spark, folder, "stored_asset_stats"))
+    return update_stored_stats(spark, path, _run(spark, folder))
 
 
 def rescore_from_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +314,7 @@ def tier_changes(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
     stored = load_table(spark, folder, "stored_asset_stats")
     previous = campaign.scored_from_stored(stored, run.registry, run.score)
-    current = campaign.scored_from_stored(_merged_stats(spark, folder, run), run.registry, run.score)
+    current = campaign.scored_from_stored(merged_stats(stored, run), run.registry, run.score)
     return campaign.tier_changes(previous, current)
 
 
@@ -335,8 +326,7 @@ def _survey_stream(spark: SparkSession, folder: str):
     from luxrank.streaming.survey_stream import SurveyStream, reading_stream
 
     run = _run(spark, folder)
-    schema = load_table(spark, folder, "lux_readings").schema
-    stream = reading_stream(spark, folder, schema, file_glob="lux_readings.parquet")
+    stream = reading_stream(spark, f"{folder.rstrip('/')}/lux_readings.parquet")
     root = scratch_path(spark, "stream")
     return SurveyStream(spark, stream, run.registry, run.index, f"{root}/tables", f"{root}/checkpoints")
 

@@ -23,6 +23,15 @@ SMALL_REPORTS = (
     "map_center",
 )
 
+# Written and read with these options, every value comes back as it was.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def write_csv_reports(
     spark: SparkSession, tables: dict[str, DataFrame], out_root: str, parallel_jobs: int = 4
@@ -40,7 +49,7 @@ def write_csv_reports(
         observed = Observation(name)
         out = df.coalesce(1) if name in SMALL_REPORTS else df
         out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite").option("header", True).csv(f"{root}/{name}")
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root}/{name}")
         return name, int(observed.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
@@ -50,9 +59,9 @@ def write_csv_reports(
 
 def check_inputs(run: Prioritization) -> None:
     """Fail before writing anything when an input cannot give a ranking."""
-    require_columns(run.raw_readings, READING_COLUMNS, "readings")
-    for df, spec in run.layers:
-        require_columns(df, spec.required, spec.source)
+    require_columns(
+        ("readings", run.raw_readings, READING_COLUMNS), *((spec.source, df, spec.required) for df, spec in run.layers)
+    )
     for df, spec in run.layers:
         require_rows(df, spec.source)
     require_rows(run.registry, "asset registry")

@@ -4,7 +4,7 @@ from luxrank.sources.layers import STREETLIGHT_LAYER, TRAFFIC_LAYER, LayerSpec
 from luxrank.sources.tables import (
     READING_COLUMNS,
     load_table,
-    read_readings,
+    read_uploads,
     require_columns,
 )
 
@@ -14,6 +14,6 @@ __all__ = [
     "TRAFFIC_LAYER",
     "LayerSpec",
     "load_table",
-    "read_readings",
+    "read_uploads",
     "require_columns",
 ]

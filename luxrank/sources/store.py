@@ -91,10 +91,11 @@ class VersionedTable:
         self._written.append(version)
         return version
 
-    def drop_superseded(self) -> None:
-        """Delete versions this object wrote that a newer version replaced."""
-        latest = self.latest()
-        for version in self._written:
-            if version != latest:
-                self._paths.delete(self.path(version))
-        self._written = [v for v in self._written if v == latest]
+    def drop_superseded(self, keep: int = 2) -> None:
+        """Delete versions this object wrote, except the newest ones.
+
+        The version before the newest stays, so a job that reads it can finish.
+        """
+        for version in sorted(self._written)[:-keep]:
+            self._paths.delete(self.path(version))
+        self._written = sorted(self._written)[-keep:]

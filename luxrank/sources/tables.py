@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luxrank.sources.store import HadoopPaths
+
 # The five reading columns every upload must carry.
 READING_COLUMNS = ("Latitude", "Longitude", "Lux_mean", "Lux_mean_capped", "low_performance")
 
@@ -16,22 +18,35 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Reading uploads as Parquet, or as headed CSV read entirely as text.
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Reading uploads as headed CSV files, all columns as text.
 
-    CSV columns stay strings; parsing happens in ``clean_readings`` so that no
-    inference pass over the data is needed.
+    Files need only the five reading columns. Where ``upload_batch`` is absent
+    it is the file's name, and ``received_at`` is the time the file was last
+    changed; an absent or empty ``captured_at`` or ``device_id`` is null.
     """
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return spark.read.format(fmt).load(path)
-
-
-def require_columns(df: DataFrame, required: Iterable[str], label: str) -> None:
-    """Raise ValueError naming the missing columns, sorted; names are case-sensitive."""
-    missing = sorted(set(required) - set(df.columns))
-    if missing:
-        raise ValueError(f"{label} is missing required columns: {', '.join(missing)}")
+    files = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    defaults = {
+        "device_id": F.lit(None).cast("string"),
+        "captured_at": F.lit(None).cast("timestamp"),
+        "received_at": F.col("_metadata.file_modification_time"),
+        "upload_batch": F.col("_metadata.file_name"),
+        "sensor_note": F.lit(None).cast("string"),
+    }
+    times = {c: F.col(c).try_cast("timestamp") for c in ("captured_at", "received_at") if c in files.columns}
+    return files.withColumns({**{c: v for c, v in defaults.items() if c not in files.columns}, **times})
+
+
+def require_columns(*inputs: tuple[str, DataFrame, Iterable[str]]) -> None:
+    """Raise one ValueError naming every input that lacks columns, and which.
+
+    Each input is its name, the table and the columns it needs. Column names
+    are case-sensitive.
+    """
+    lacking = {name: sorted(set(columns).difference(df.columns)) for name, df, columns in inputs}
+    problems = [f"{name} lacks {', '.join(columns)}" for name, columns in lacking.items() if columns]
+    if problems:
+        raise ValueError("; ".join(problems))
 
 
 def require_rows(df: DataFrame, label: str) -> None:
@@ -40,18 +55,23 @@ def require_rows(df: DataFrame, label: str) -> None:
         raise ValueError(f"{label} has no rows")
 
 
-def spread_partitions(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+SPREAD_CONF = "spark.luxrank.spreadReadings"
+
+
+def load_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of a folder, from ``lux_readings.parquet`` or from the CSV files in ``lux_readings``.
 
-    A file written as one row group is read by one task; repartitioning on a
-    hash of the named columns then lets every core parse and match. Hashing
-    keeps the layout deterministic for task retries without the local sort a
-    round-robin repartition needs, and naming only a few columns keeps the
-    scan pruned. Scans that already have enough splits, as large inputs
-    always do, are returned unchanged.
+    A file written as one row group is read by one task. With
+    ``spark.luxrank.spreadReadings`` set to ``true``, the rows are dealt out by
+    a hash of their values, so that every core parses and matches; that costs
+    a shuffle and is meant for small inputs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    present = [c for c in (columns or ()) if c in df.columns]
-    return df.repartition(cores, F.xxhash64(*(present or df.columns)))
+    uploads = f"{folder.rstrip('/')}/lux_readings"
+    if HadoopPaths(spark).exists(uploads):
+        readings = read_uploads(spark, uploads)
+    else:
+        readings = load_table(spark, folder, "lux_readings")
+    if spark.conf.get(SPREAD_CONF, "false") != "true":
+        return readings
+    present = [c for c in READING_COLUMNS if c in readings.columns]
+    return readings.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*(present or readings.columns)))

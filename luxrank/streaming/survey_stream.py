@@ -30,18 +30,21 @@ from luxrank.sources.store import VersionedTable
 
 def reading_stream(
     spark: SparkSession,
-    folder: str,
-    schema,
-    file_glob: str | None = None,
+    path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet reading files of a folder as a stream, in arrival order."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """A Parquet table of readings as a stream of its files, in arrival order.
+
+    The table is a folder of part files or one file. A path without any file
+    is an error, as its stream would stay silent.
+    """
+    table = spark.read.parquet(path)
+    if not table.inputFiles():
+        raise ValueError(f"no reading files in {path}")
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 class SurveyStream:

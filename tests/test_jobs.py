@@ -67,7 +67,8 @@ def test_merge_is_idempotent_and_adds_up(spark, sf001):
     assert_same_rows(_rows(twice), _rows(once), once.columns)
     total = once.agg(F.sum("observation_count")).first()[0]
     stored_total = stored.agg(F.sum("observation_count")).first()[0]
-    new_matched = run.matches.filter(F.col("received_at") > F.lit(campaign.stored_as_of(stored))).count()
+    later = F.col("received_at") > F.timestamp_micros(F.lit(campaign.stored_as_of(stored)))
+    new_matched = run.matches.filter(later).count()
     assert total == stored_total + new_matched
 
 
@@ -77,9 +78,10 @@ def test_export_writes_readable_reports(spark, sf001):
     counts = {r.report_name: r.row_count for r in reporting.export_reports(spark, run, out).collect()}
     assert counts["asset_risk_summary"] == 26
     assert counts["validation_template"] == 17
-    for name, n in counts.items():
-        back = spark.read.option("header", True).csv(f"{out}/{name}")
-        assert back.count() == n
+    for name, table in run.report_tables().items():
+        back = spark.read.options(**reporting.CSV_OPTIONS).schema(table.schema).csv(f"{out}/{name}")
+        assert back.count() == counts[name]
+        assert_same_rows(_rows(back), _rows(table), table.columns)
     assert len(glob.glob(f"{out}/severity_tier_summary/part-*.csv")) == 1
     tiers = [r.severity_tier for r in spark.read.option("header", True).csv(f"{out}/severity_tier_summary").collect()]
     assert tiers == sorted(tiers)
@@ -114,7 +116,7 @@ def test_stream_over_several_files_with_a_restart_equals_batch(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-")
 
     def survey():
-        stream = reading_stream(spark, f"{source}/files", raw.schema, max_files_per_trigger=1)
+        stream = reading_stream(spark, f"{source}/files", max_files_per_trigger=1)
         return SurveyStream(spark, stream, run.registry, run.index, f"{root}/tables", f"{root}/checkpoints")
 
     arrive(1)
@@ -143,3 +145,47 @@ def test_stream_over_several_files_with_a_restart_equals_batch(spark, sf001):
 
     profile = s.table("upload_batch_profile").read()
     assert_same_rows(_rows(profile), _rows(upload_batch_profile(run.annotated)), profile.columns)
+
+
+def test_values_keep_their_spaces_and_microseconds_in_reports(spark):
+    # Ids and times made up for the test.
+    table = spark.sql("SELECT '10000192 ' AS asset_id, ' a,\"b\"' AS note, timestamp'2026-03-01 01:02:03.123456' AS t")
+    out = tempfile.mkdtemp(prefix="report-values-")
+    reporting.write_csv_reports(spark, {"one": table}, out)
+    back = spark.read.options(**reporting.CSV_OPTIONS).schema(table.schema).csv(f"{out}/one")
+    assert back.collect() == table.collect()
+
+
+def test_stored_sums_are_updated_in_place_once(spark, sf001):
+    from luxrank.plans.merge import update_stored_stats
+
+    run = Prioritization.from_folder(spark, sf001)
+    path = tempfile.mkdtemp(prefix="stored-")
+    store = VersionedTable(spark, path)
+    store.write(load_table(spark, sf001, "stored_asset_stats"))
+    once = _rows(update_stored_stats(spark, path, run))
+    again = update_stored_stats(spark, path, run)
+    assert store.complete_versions() == [1, 2]
+    assert_same_rows(_rows(again), once, again.columns)
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001):
+    from luxrank.plans import queries
+
+    folder = tempfile.mkdtemp(prefix="folder-table-")
+    for name in ("lux_readings", "streetlight_layer", "traffic_light_layer"):
+        load_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    found, expected = queries.stream_asset_stats(spark, folder), queries.asset_stats(spark, folder)
+    assert_same_rows(_rows(found), _rows(expected), expected.columns)
+    with pytest.raises(Exception, match="(?i)path|schema"):
+        reading_stream(spark, tempfile.mkdtemp(prefix="empty-"))
+
+
+def test_an_invalid_inventory_leaves_the_earlier_registry(spark, sf001):
+    lights, traffic = load_table(spark, sf001, "streetlight_layer"), load_table(spark, sf001, "traffic_light_layer")
+    out = tempfile.mkdtemp(prefix="registry-")
+    before = ingest.ingest_asset_layers(spark, lights, traffic, out).count()
+    nowhere = [t.withColumn("lat_", F.lit(None).cast("double")) for t in (lights, traffic)]
+    with pytest.raises(ValueError, match="no rows"):
+        ingest.ingest_asset_layers(spark, *nowhere, out)
+    assert spark.read.parquet(f"{out}/registry").count() == before > 0

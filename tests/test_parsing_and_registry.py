@@ -150,12 +150,13 @@ def test_missing_reading_columns_are_named_in_order(spark):
 
 
 def test_csv_uploads_read_as_text_give_the_same_clean_rows(spark, sf001, tmp_path):
-    from luxrank.sources.tables import load_table, read_readings
+    from luxrank.sources.tables import load_table, read_uploads
 
-    raw = load_table(spark, sf001, "lux_readings").select(*R.READING_COLUMNS, "received_at", "upload_batch")
+    raw = load_table(spark, sf001, "lux_readings")
     path = str(tmp_path / "uploads")
-    raw.write.option("header", True).csv(path)
-    back = read_readings(spark, path, fmt="csv")
+    raw.select(*R.READING_COLUMNS).write.option("header", True).csv(path)  # only the columns a file must have
+    back = read_uploads(spark, path)
     assert dict(back.dtypes)["Latitude"] == "string"
+    assert back.where("upload_batch IS NULL OR received_at IS NULL").isEmpty()
     assert R.clean_readings(back).count() == R.clean_readings(raw).count()
     assert R.rejected_readings(back).count() == R.rejected_readings(raw).count()
