@@ -34,6 +34,9 @@ class HadoopPaths:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isFile())
+
     def children(self, path: str) -> list[str]:
         """Names of the entries of a folder; empty when it does not exist."""
         if not self.exists(path):

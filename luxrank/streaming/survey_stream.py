@@ -25,7 +25,7 @@ from luxrank.operators.readings import typed_readings
 from luxrank.operators.scoring import rank_scored, ranked_table, score_assets
 from luxrank.operators.stats import STATS_COLUMNS, asset_metrics
 from luxrank.settings import MatchSettings, ScoreSettings
-from luxrank.sources.store import VersionedTable
+from luxrank.sources.store import HadoopPaths, VersionedTable
 
 
 def reading_stream(
@@ -44,6 +44,9 @@ def reading_stream(
     reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if HadoopPaths(spark).is_file(path):  # streams read folders, so the file is picked from its own
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     return reader.parquet(path)
 
 
