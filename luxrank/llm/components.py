@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from luxrank.session import write_and_read
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node's smallest lower neighbour, and how many it has."""
-    return write_and_read(
-        edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"), F.count(F.lit(1)).alias("n")),
-        "star-centres",
+    """Each node's smallest lower neighbour."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to its smallest neighbour."""
+    return (
+        edges.join(_lowest(edges), F.col("lo") == F.col("node"), "left")
+        .select("hi", F.coalesce("low", "lo").alias("lo"))
+        .distinct()
     )
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node, and its lower neighbours, to the smallest of them."""
+    ends = F.array(
+        F.struct(F.col("hi"), F.col("low").alias("lo")),
+        F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")),
+    )
+    linked = edges.join(_lowest(edges), F.col("hi") == F.col("node")).select(F.explode(ends).alias("edge"))
+    return linked.select("edge.*").where("hi <> lo").distinct()
+
+
+def _digest(edges: DataFrame) -> Row:
+    """Number and combined hash of the edges, which are equal for equal sets."""
+    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of an edge list reaches.
 
@@ -24,29 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components' own smallest nodes. Edges with a null end or to the node
     itself are ignored.
 
-    The large-star step links each node's higher neighbours to its smallest
-    neighbour; the small-star step links its lower neighbours, and itself, to
-    the smallest of them. Both keep the components and never add edges. The
-    steps end when every component is a star around its smallest node.
+    Both steps keep the components and never add edges. They change nothing
+    once every component is a star around its smallest node.
     """
     edges = write_and_read(
         edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
         "star-edges",
     )
-    lowest = _lowest(edges)
-    while True:
-        linked = edges.join(lowest, edges.lo == lowest.node, "left")
-        if lowest.where("n > 1").isEmpty() and linked.where("low IS NOT NULL").isEmpty():
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        large = write_and_read(linked.select("hi", F.coalesce("low", "lo").alias("lo")).distinct(), "star-edges")
-        lowest = _lowest(large)
-        small = large.join(lowest, large.hi == lowest.node).select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("hi"), F.col("low").alias("lo")),
-                    F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")),
-                )
-            ).alias("edge")
-        )
-        edges = write_and_read(small.select("edge.*").where("hi <> lo").distinct(), "star-edges")
-        lowest = _lowest(edges)
+    before, now = None, _digest(edges)
+    while now[0] and now != before:
+        edges = write_and_read(_small_star(_large_star(edges)), "star-edges")
+        before, now = now, _digest(edges)
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
