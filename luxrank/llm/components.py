@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxrank.session import write_and_read
@@ -32,9 +32,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.select("edge.*").where("hi <> lo").distinct()
 
 
-def _digest(edges: DataFrame) -> Row:
-    """Number and combined hash of the edges, which are equal for equal sets."""
-    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node has either one lower neighbour or only higher ones."""
+    ends = F.array(
+        F.struct(F.col("hi").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("lo").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")),
+    )
+    nodes = edges.select(F.explode(ends).alias("end")).groupBy("end.node")
+    counts = nodes.agg(F.sum("end.below").alias("below"), F.max("end.above").alias("above"))
+    return counts.where("below > 1 OR (below = 1 AND above = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,15 +51,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components' own smallest nodes. Edges with a null end or to the node
     itself are ignored.
 
-    Both steps keep the components and never add edges. They change nothing
-    once every component is a star around its smallest node.
+    Both steps keep the components and never add edges. They are repeated until
+    every component is a star around its smallest node.
     """
     edges = write_and_read(
         edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
         "star-edges",
     )
-    before, now = None, _digest(edges)
-    while now[0] and now != before:
+    while not _all_stars(edges):
         edges = write_and_read(_small_star(_large_star(edges)), "star-edges")
-        before, now = now, _digest(edges)
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
