@@ -52,12 +52,28 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType, runs: l
     return table.filter(F.col(RUN).isin(runs)).select(*schema.names)
 
 
-def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+def _load_batches(pending: DataFrame, root: str) -> None:
+    """Write the rows of some batches into a new run folder, then commit the run."""
+    run = uuid.uuid4().hex
+    typed = typed_readings(pending)
+    clean = rows_where(typed, "_eligible", [c for c in typed.columns if c != "_eligible"])
+    clean.write.parquet(f"{root}/readings/{RUN}={run}")
+    rejected_readings(pending).write.parquet(f"{root}/quarantine/{RUN}={run}")
+    loaded = pending.select(BATCH).distinct().select(
+        BATCH, F.lit(run).alias(RUN), F.current_timestamp().alias("committed_at")
+    )
+    # One file, so that the run's batches become visible all at once.
+    loaded.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
+def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str, groups: int = 1) -> DataFrame:
     """Load uncommitted upload batches; return the typed eligible readings.
 
     ``out_root`` receives ``readings`` (typed eligible rows), ``quarantine``
     (ineligible rows with their reason) and ``commits`` (one row per loaded
-    batch). Fails naming the missing required columns, sorted.
+    batch). The batches are loaded and committed in ``groups`` runs: a stopped
+    load loses one group's work, and each group scans the uploads again. Fails
+    naming the missing required columns, sorted.
     """
     require_columns(("readings", raw, (*READING_COLUMNS, BATCH)))
     root = out_root.rstrip("/")
@@ -68,17 +84,11 @@ def ingest_readings(spark: SparkSession, raw: DataFrame, out_root: str) -> DataF
         committed = spark.read.parquet(commits_path).select(BATCH).distinct()
         committed = broadcast_if_small(committed, 48, (BATCH,))
         pending = raw.join(committed, BATCH, "left_anti").select(*raw.columns)
-    run = uuid.uuid4().hex
-    typed = typed_readings(pending)
-    clean = rows_where(typed, "_eligible", [c for c in typed.columns if c != "_eligible"])
-    quarantine = rejected_readings(pending)
-    clean.write.parquet(f"{root}/readings/{RUN}={run}")
-    quarantine.write.parquet(f"{root}/quarantine/{RUN}={run}")
-    loaded = pending.select(BATCH).distinct().select(
-        BATCH, F.lit(run).alias(RUN), F.current_timestamp().alias("committed_at")
-    )
-    loaded.write.mode("append").parquet(commits_path)
-    return read_committed(spark, f"{root}/readings", clean.schema, committed_runs(spark, root))
+    group = F.pmod(F.xxhash64(BATCH), F.lit(groups))
+    for number in range(groups):
+        _load_batches(pending.where(group == number) if groups > 1 else pending, root)
+    schema = typed_readings(raw).drop("_eligible").schema
+    return read_committed(spark, f"{root}/readings", schema, committed_runs(spark, root))
 
 
 def read_quarantine(spark: SparkSession, out_root: str, like: DataFrame) -> DataFrame:

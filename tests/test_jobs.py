@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from luxrank.operators import campaign
+from luxrank.operators.readings import clean_readings, rejected_readings
 from luxrank.plans import ingest, reporting
 from luxrank.plans.prioritize import Prioritization
+from luxrank.session import write_and_read
 from luxrank.sources.store import VersionedTable
 from luxrank.sources.tables import load_table
 from luxrank.streaming.survey_stream import SurveyStream, reading_stream
@@ -33,8 +35,6 @@ def test_ingest_resumes_without_loading_a_batch_twice(spark, sf001):
     first_half.limit(5).write.parquet(orphan)
     resumed = ingest.ingest_readings(spark, raw, out)
     again = ingest.ingest_readings(spark, raw, out)
-    from luxrank.operators.readings import clean_readings, rejected_readings
-
     expected = clean_readings(raw)
     assert resumed.count() == expected.count() == again.count()
     assert_same_rows(_rows(resumed), _rows(expected), expected.columns)
@@ -42,6 +42,29 @@ def test_ingest_resumes_without_loading_a_batch_twice(spark, sf001):
     assert quarantine.count() == rejected_readings(raw).count()
 
 
+def test_stopped_ingestion_keeps_committed_groups(spark, sf001, monkeypatch):
+    raw = load_table(spark, sf001, "lux_readings").limit(400)
+    raw = write_and_read(raw, "few-readings")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    load, loaded = ingest._load_batches, []
+
+    def stop_at_second(pending, root):
+        if loaded:
+            raise RuntimeError("stopped")
+        loaded.append(pending.count())
+        load(pending, root)
+
+    monkeypatch.setattr(ingest, "_load_batches", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.ingest_readings(spark, raw, out, groups=2)
+    monkeypatch.setattr(ingest, "_load_batches", load)
+    kept = spark.read.parquet(f"{out}/commits").count()
+    assert 0 < kept < raw.select("upload_batch").distinct().count()
+    resumed = ingest.ingest_readings(spark, raw, out, groups=2)
+    assert resumed.count() == clean_readings(raw).count()
+    assert spark.read.parquet(f"{out}/commits").count() == raw.select("upload_batch").distinct().count()
+
+
 def test_ingest_names_missing_columns(spark, sf001):
     raw = load_table(spark, sf001, "lux_readings").drop("Lux_mean_capped", "Latitude")
     with pytest.raises(ValueError, match="Latitude, Lux_mean_capped"):
