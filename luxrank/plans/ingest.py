@@ -8,7 +8,7 @@ of committed runs only, so a run stopped part-way leaves nothing visible,
 and the rerun loads its batches again into a fresh run folder: every batch
 is loaded exactly once, and the final tables equal those of one
 uninterrupted run. Runs write few, large files whatever the number of
-batches.
+batches. A load may be split into several such runs, so that a stop loses less.
 """
 
 from __future__ import annotations
