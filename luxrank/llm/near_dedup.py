@@ -179,12 +179,21 @@ def near_duplicates(
     stars = members.where("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
     links = write_and_read(linked(stars), "star-links")
     reached = connected_components(links)
-    clusters = connected_components(stars)
-    placed = write_and_read(
+    rooted = write_and_read(
         members.select("member", "n").distinct()
-        .join(clusters.select(F.col("node").alias("member"), F.col("component").alias("cluster")), "member", "left")
-        .join(reached.select(F.col("node").alias("member"), "component"), "member", "left")
-        .select("member", "n", F.coalesce("cluster", "member").alias("cluster"), F.coalesce("component", "member").alias("component")),
+        .join(reached, F.col("member") == F.col("node"), "left")
+        .select("member", "n", F.coalesce("component", "member").alias("component")),
+        "rooted-members",
+    )
+    roots = rooted.select("member", "component")
+    # Linked texts count as one node here, so only components that share buckets remain.
+    clusters = connected_components(
+        stars.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+    placed = write_and_read(
+        rooted.join(clusters.toDF("component", "cluster"), "component", "left")
+        .select("member", "n", F.coalesce("cluster", "component").alias("cluster"), "component"),
         "placed-members",
     )
     # The two members of a cluster of two have been compared already.
@@ -204,16 +213,19 @@ def near_duplicates(
 
     def compare(table: pa.Table) -> pa.Table:
         a, b = links_between(table["shingles"].combine_chunks(), table["component"].to_numpy(), percent)
-        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
+        return pa.table({"a": table["component"].take(pa.array(a)), "b": table["component"].take(pa.array(b))})
 
     late = write_and_read(
         dealt.join(content, "id").groupBy("cluster", "x", "y").applyInArrow(compare, f"a {id_type}, b {id_type}"),
         "late-links",
     )
+    ids = classes.join(reached, F.col("member") == F.col("node"), "left").select(
+        *same_set, F.coalesce("component", "member").alias("component")
+    )
     if not late.isEmpty():
-        reached = connected_components(late.union(reached))
-    ids = classes.select(*same_set, "member").join(reached, F.col("member") == F.col("node"), "left")
-    groups = write_and_read(ids.select(*same_set, F.coalesce("component", "member").alias("component")), "set-groups")
+        joined = connected_components(late).toDF("component", "joined")
+        ids = ids.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+    groups = write_and_read(ids.select(*same_set, "component"), "set-groups")
     return signed.join(groups, same_set, "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
