@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luxrank.operators import campaign, nearest, readings, registry, reports, scoring, sensitivity, stats
+from luxrank.operators import campaign, nearest, outages, readings, registry, reports, scoring, sensitivity, stats, tiles
 from luxrank.plans.merge import merged_stats, update_stored_stats
 from luxrank.plans.prioritize import Prioritization
 from luxrank.session import broadcast_if_small, scratch_path
 from luxrank.sources.store import VersionedTable
-from luxrank.sources.tables import load_readings, load_table
+from luxrank.sources.tables import READING_COLUMNS, load_readings, load_table
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,3 +369,13 @@ def device_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def asset_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset and survey month: observations and low share."""
     return stats.asset_trend(_run(spark, folder).matches)
+
+
+def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of nights on which a light was out, and when it was next seen lit."""
+    return outages.outage_episodes(_run(spark, folder).matches)
+
+
+def light_level_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Light levels of all readings per web map tile, zoom 10 to 18."""
+    return tiles.light_level_tiles(readings.clean_readings(_readings(spark, folder).select(*READING_COLUMNS)))

@@ -609,6 +609,38 @@ SELECT m.asset_source, m.asset_id,
 FROM matches m JOIN readings_numbered r USING (rid)
 GROUP BY ALL"""
 
+OUTAGE_EPISODES_SQL = f"""{_FULL},
+nights AS (
+  SELECT m.asset_source, m.asset_id, CAST(r.captured_at - INTERVAL 12 HOUR AS DATE) AS night,
+         count(*) AS n, sum(m.low_performance) / count(*) >= 0.5 AS dark
+  FROM matches m JOIN readings_numbered r USING (rid)
+  WHERE r.captured_at IS NOT NULL
+  GROUP BY ALL
+),
+followed AS (
+  SELECT d.asset_source, d.asset_id, d.night, any_value(d.n) AS n, min(l.night) AS next_lit_night
+  FROM nights d LEFT JOIN nights l
+    ON l.asset_source = d.asset_source AND l.asset_id = d.asset_id AND NOT l.dark AND l.night > d.night
+  WHERE d.dark
+  GROUP BY d.asset_source, d.asset_id, d.night
+)
+SELECT asset_source, asset_id, min(night) AS first_night, max(night) AS last_night,
+       count(*) AS dark_nights, CAST(sum(n) AS BIGINT) AS reading_count, next_lit_night
+FROM followed GROUP BY asset_source, asset_id, next_lit_night"""
+
+LIGHT_LEVEL_TILES_SQL = f"""WITH {_PARSED},
+levels AS (SELECT CAST(unnest(range(10, 19)) AS INTEGER) AS zoom),
+placed AS (
+  SELECT zoom, low_performance, Lux_mean_capped,
+         CAST(floor((CASE WHEN Longitude = 180 THEN -180 ELSE Longitude END + 180) / 360 * pow(2, zoom)) AS BIGINT) AS tile_x,
+         CAST(floor((1 - asinh(tan(radians(Latitude))) / pi()) / 2 * pow(2, zoom)) AS BIGINT) AS tile_y
+  FROM clean, levels WHERE Latitude BETWEEN -85.05 AND 85.05
+)
+SELECT zoom, tile_x, tile_y, count(*) AS reading_count,
+       CAST(sum(low_performance) AS BIGINT) AS low_performance_count,
+       sum(low_performance) / count(*) AS pct_low_performance, avg(Lux_mean_capped) AS mean_lux_mean_capped
+FROM placed GROUP BY zoom, tile_x, tile_y"""
+
 # Query name to reference SQL. Jobs whose returned rows equal a batch query's
 # rows share its SQL.
 REFERENCE_SQL = {
@@ -660,4 +692,6 @@ REFERENCE_SQL = {
     "risk_summary": RISK_SUMMARY_SQL,
     "validation_report": VALIDATION_REPORT_SQL,
     "asset_trend": ASSET_TREND_SQL,
+    "outage_episodes": OUTAGE_EPISODES_SQL,
+    "light_level_tiles": LIGHT_LEVEL_TILES_SQL,
 }
