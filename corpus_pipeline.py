@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from luxrank.llm.decontaminate import benchmark_overlap
 from luxrank.llm.exact_dedup import exact_duplicates
-from luxrank.llm.language_id import UNKNOWN, fit, piece_file, predict, vocabulary
+from luxrank.llm.language_id import UNKNOWN, fit, has_letter, piece_file, predict, vocabulary
 from luxrank.llm.near_dedup import near_duplicates
 from luxrank.llm.packing import document_pieces, pack_pieces
 from luxrank.llm.token_ids import tokenizer_json
@@ -35,9 +35,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in some language."""
+    """Keep the documents whose text is in some language.
+
+    Without labels to learn languages from, that is every text with a letter.
+    """
     hashes = vocabulary(piece_file())
     languages, chances = fit(docs, hashes)
+    if not languages:
+        return docs.where(has_letter("text"))
     found = predict(_whole_rows(docs), hashes, languages, chances, keep=("row",))
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxrank.llm.frames import hash_remainder, map_text, type_of
@@ -157,6 +157,11 @@ def fit(documents: DataFrame, hashes: np.ndarray, text_column: str = "text", lab
     return languages, chances / chances.sum(axis=0)
 
 
+def has_letter(text_column: str) -> Column:
+    """Whether a text has a letter; false for a null text."""
+    return F.coalesce(F.col(text_column).cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(
     documents: DataFrame,
     hashes: np.ndarray,
@@ -190,9 +195,8 @@ def predict(
             [id_column, *keep, "letter", "lang_pred", "score"],
         )
 
-    letter = F.coalesce(F.col(text_column).cast("string").rlike(r"\p{L}"), F.lit(False))
     passed = "".join(f"`{c}` {type_of(documents, c)}, " for c in keep)
-    marked = documents.withColumn("letter", letter)
+    marked = documents.withColumn("letter", has_letter(text_column))
     if languages:
         marked = map_text(marked, id_column, text_column, score,
                           f"{id_column} {type_of(documents, id_column)}, {passed}letter boolean, lang_pred string, score double",

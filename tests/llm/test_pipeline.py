@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from luxrank.session import scratch_path, write_and_read
 from tests.llm.rows import documents, sentence
@@ -26,3 +28,10 @@ def test_each_stage_drops_what_it_should(spark):
     assert kept == [{2, 3, 4, 5, 6, 7}, {2, 4, 5, 6, 7}, {one, 5, 6, 7}, {one, 6, 7}]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in packed} == {one, 6, 7} and max(r.offset + r.length for r in packed) <= 2048
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark, ["123 !", None, "", "a clean text", "été"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {3, 4}
