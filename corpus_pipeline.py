@@ -39,11 +39,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without labels to learn languages from, that is every text with a letter.
     """
-    hashes = vocabulary(piece_file())
-    languages, chances = fit(docs, hashes)
+    pieces = vocabulary(piece_file())
+    languages, chances = fit(docs, pieces)
     if not languages:
         return docs.where(has_letter("text"))
-    found = predict(_whole_rows(docs), hashes, languages, chances, keep=("row",))
+    found = predict(_whole_rows(docs), pieces, languages, chances, keep=("row",))
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

@@ -2,14 +2,16 @@
 
 Each language has a probability for every piece of a fixed public vocabulary.
 The probability of a word is the sum over all ways to write it as pieces,
-which a forward pass computes; a text's language is the one under which its
-words are likeliest. Equal words of a batch are scored once.
+which a forward pass computes in logarithms, so a word may have any length; a
+text's language is the one under which its words are likeliest. Equal words of
+a batch are scored once.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,37 +30,47 @@ from luxrank.sources.tables import load_table
 
 # Documents used for fitting.
 MAX_TRAINING_ROWS = 20_000
-PIECE_BYTES = 12
-# A longer word is scored in parts of this length, which keeps its probability
-# within the range of a double.
-WORD_BYTES = 32
 UNKNOWN = "und"
 _SMOOTHING = 0.1
-_BLOCK = 1 << 14
+# Bytes of distinct words that are scored at once; a longer word comes alone.
+_BLOCK = 1 << 18
 
 
-def vocabulary(model_file: str) -> np.ndarray:
-    """Sorted hashes of the pieces of a SentencePiece model, and of every single byte."""
+class Vocabulary(NamedTuple):
+    """The sorted hashes of all pieces, and the lengths in bytes that pieces have."""
+
+    hashes: np.ndarray
+    sizes: list[int]
+
+
+def hashed(pieces: set[bytes]) -> Vocabulary:
+    """The vocabulary of these pieces and of every single byte."""
+    chosen = sorted(pieces.union(bytes([i]) for i in range(256)) - {b""})
+    ends = np.cumsum([len(p) for p in chosen])
+    data = np.frombuffer(b"".join(chosen), np.uint8)
+    hashes = np.unique(span_hashes(prefix_sums(data), np.append(0, ends[:-1]), ends))
+    return Vocabulary(hashes, sorted({len(p) for p in chosen}))
+
+
+def vocabulary(model_file: str) -> Vocabulary:
+    """The pieces of a SentencePiece model, and every single byte."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    pieces = {bytes([i]) for i in range(256)}
+    pieces = set()
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             pieces.add(model.id_to_piece(i).replace("▁", "").encode())
-    chosen = sorted(p for p in pieces if 0 < len(p) <= PIECE_BYTES)
-    ends = np.cumsum([len(p) for p in chosen])
-    data = np.frombuffer(b"".join(chosen), np.uint8)
-    return np.unique(span_hashes(prefix_sums(data), np.append(0, ends[:-1]), ends))
+    return hashed(pieces)
 
 
 class Pieces:
     """Finds vocabulary pieces in words by their hashes."""
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = hashes
+    def __init__(self, known: Vocabulary):
+        self.hashes, self.sizes = known
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[hashes >> np.uint64(44)] = True
+        self.maybe[self.hashes >> np.uint64(44)] = True
 
     def at(self, sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         """The number of the piece that begins at each place, or the vocabulary size for none."""
@@ -76,10 +88,6 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     data, offsets = text_buffer(texts)
     hashes, begins, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for part, starts, ends, at in word_spans(data, offsets, LETTERS_AND_DIGITS):
-        pieces = (ends - starts + WORD_BYTES - 1) // WORD_BYTES
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts, ends = np.repeat(starts, pieces) + nth * WORD_BYTES, np.repeat(ends, pieces)
-        ends = np.minimum(starts + WORD_BYTES, ends)
         hashes.append(span_hashes(prefix_sums(part), starts, ends))
         begins.append(starts + at)
         sizes.append(ends - starts)
@@ -101,22 +109,47 @@ def word_likelihoods(letters: np.ndarray, bounds: np.ndarray, pieces: Pieces, ch
     each language.
     """
     result = np.empty((len(bounds) - 1, chances.shape[1]))
-    for block in range(0, len(result), _BLOCK):
-        own = bounds[block : block + _BLOCK + 1]
+    logs = np.log(chances[:-1])
+    block = 0
+    while block < len(result):
+        stop = max(block + 1, int(np.searchsorted(bounds, bounds[block] + _BLOCK, side="right")) - 1)
+        own = bounds[block : stop + 1]
         sums, starts, lengths = prefix_sums(letters[own[0] : own[-1]]), own[:-1] - own[0], np.diff(own)
-        forward = np.zeros((int(lengths[0]) + 1, len(starts), chances.shape[1]))
-        forward[0] = 1.0
-        for end in range(1, int(lengths[0]) + 1):
-            n = int(np.searchsorted(-lengths, -end, side="right"))
-            for size in range(1, min(end, PIECE_BYTES) + 1):
-                piece = pieces.at(sums, starts[:n] + end - size, size)
+        # A word has a row for each place in it, and one for its end.
+        rows = starts + np.arange(len(starts))
+        forward = np.zeros((int(own[-1] - own[0]) + len(starts), chances.shape[1]))
+        done, longest = 0, int(lengths[0])
+        while done < longest:
+            width = max(1, _BLOCK // int(np.searchsorted(-lengths, -done, side="left")))
+            ends = np.arange(done + 1, min(done + width, longest) + 1)
+            reach = np.searchsorted(-lengths, -ends, side="right")
+            edges = np.append(0, np.cumsum(reach))
+            word, end = np.arange(edges[-1]) - np.repeat(edges[:-1], reach), np.repeat(ends, reach)
+            places, sources, found = [], [], []
+            for size in pieces.sizes:
+                place = np.arange(np.searchsorted(end, size), len(end))
+                piece = pieces.at(sums, starts[word[place]] + end[place] - size, size)
                 used = np.flatnonzero(piece < len(pieces.hashes))
-                forward[end, used] += forward[end - size, used] * chances[piece[used]]
-        result[block : block + _BLOCK] = np.log(forward[lengths, np.arange(len(starts))])
+                place = place[used]
+                places.append(place)
+                sources.append(rows[word[place]] + end[place] - size)
+                found.append(piece[used])
+            place = np.concatenate(places)
+            order = np.argsort(place, kind="stable")
+            source, piece = np.concatenate(sources)[order], np.concatenate(found)[order]
+            # Every byte is a piece, so one ends at every place.
+            first = np.searchsorted(place[order], np.arange(len(end) + 1))
+            for at, n, edge in zip(ends.tolist(), reach.tolist(), edges.tolist()):
+                a, b = first[edge], first[edge + n]
+                ways = forward[source[a:b]] + logs[piece[a:b]]
+                forward[rows[:n] + at] = np.logaddexp.reduceat(ways, first[edge : edge + n] - a)
+            done = int(ends[-1])
+        result[block:stop] = forward[rows + lengths]
+        block = stop
     return result
 
 
-def fit(documents: DataFrame, hashes: np.ndarray, text_column: str = "text", label_column: str = "lang") -> tuple:
+def fit(documents: DataFrame, known_pieces: Vocabulary, text_column: str = "text", label_column: str = "lang") -> tuple:
     """The languages, sorted, and the chance of each piece in each of them.
 
     A piece's chance is its share of all places in the language's words where
@@ -126,7 +159,7 @@ def fit(documents: DataFrame, hashes: np.ndarray, text_column: str = "text", lab
     known = documents.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull())
     share = min(1.0, MAX_TRAINING_ROWS / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64(text_column), F.lit(1 << 20)) < int(share * (1 << 20)))
-    shared = documents.sparkSession.sparkContext.broadcast(hashes)
+    shared = documents.sparkSession.sparkContext.broadcast(known_pieces)
 
     def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
@@ -136,9 +169,10 @@ def fit(documents: DataFrame, hashes: np.ndarray, text_column: str = "text", lab
             letters, bounds, number, _ = distinct_words(texts)
             weight, lengths, sums = np.bincount(number, minlength=len(bounds) - 1), np.diff(bounds), prefix_sums(letters)
             word = np.repeat(np.arange(len(lengths)), lengths)
+            room = bounds[1:][word] - np.arange(len(letters))
             totals = np.zeros(len(pieces.hashes) + 1)
-            for size in range(1, PIECE_BYTES + 1):
-                place = np.flatnonzero(np.arange(len(letters)) + size <= bounds[1:][word])
+            for size in pieces.sizes:
+                place = np.flatnonzero(room >= size)
                 totals += np.bincount(pieces.at(sums, place, size), weight[word[place]], minlength=len(totals))
             used = np.flatnonzero(totals[:-1])
             yield pa.record_batch([pa.array([label] * len(used), pa.string()), used, totals[used]], ["label", "piece", "n"])
@@ -149,7 +183,7 @@ def fit(documents: DataFrame, hashes: np.ndarray, text_column: str = "text", lab
         .groupBy("label", "piece").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(rows["label"].unique())
-    chances = np.full((len(hashes) + 1, len(languages)), _SMOOTHING)
+    chances = np.full((len(known_pieces.hashes) + 1, len(languages)), _SMOOTHING)
     for i, language in enumerate(languages):
         own = rows[rows["label"] == language]
         chances[own["piece"].to_numpy(np.int64), i] += own["n"].to_numpy()
@@ -164,7 +198,7 @@ def has_letter(text_column: str) -> Column:
 
 def predict(
     documents: DataFrame,
-    hashes: np.ndarray,
+    known_pieces: Vocabulary,
     languages: list[str],
     chances: np.ndarray,
     id_column: str = "doc_id",
@@ -176,7 +210,7 @@ def predict(
     A null text, a text without a letter, and every text when no language was
     learned get ``und`` with score 0. Columns named in ``keep`` are passed on.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((hashes, chances))
+    shared = documents.sparkSession.sparkContext.broadcast((known_pieces, chances))
     ready: list[Pieces] = []
 
     def score(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -220,8 +254,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, learning from those outside the held-out quarter."""
     documents = load_table(spark, folder, "documents")
     held_out = hash_remainder("doc_id", 4) == 2
-    hashes = vocabulary(piece_file())
-    languages, chances = fit(documents.where(~held_out), hashes)
-    return predict(documents, hashes, languages, chances).select(
+    pieces = vocabulary(piece_file())
+    languages, chances = fit(documents.where(~held_out), pieces)
+    return predict(documents, pieces, languages, chances).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )

@@ -5,10 +5,14 @@ from __future__ import annotations
 import collections
 import math
 import os
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from luxrank.llm import language_id, language_model, quality, toxicity
+from luxrank.llm.words import prefix_sums
 from tests.llm.rows import ODD_TEXTS, documents, sentence, words
 
 
@@ -62,6 +66,26 @@ def test_nothing_learned(spark):
     assert language_id.predict(docs, hashes, *language_id.fit(none, hashes)).first().lang_pred == "und"
 
 
+def test_long_words_are_summed_over_all_segmentations():
+    long = "ภาษาไทยไม่เว้นวรรค".encode()
+    known = {long, long[:15], long[9:33], b"ab", b"abab"}
+    pieces = language_id.Pieces(language_id.hashed(known))
+    chances = np.random.default_rng(1).random((len(pieces.hashes) + 1, 2)) / 1000
+    texts = [(long * 20).decode(), "ab" * 300, "abab", "b"]
+    letters, bounds, number, _ = language_id.distinct_words(pa.array(texts))
+    found = language_id.word_likelihoods(letters, bounds, pieces, chances)[number]
+    for text, logs in zip(texts, found):
+        word = text.encode()
+        sums = prefix_sums(np.frombuffer(word, np.uint8))
+        forward = [(Fraction(1), Fraction(1))]
+        for end in range(1, len(word) + 1):
+            ways = [n for n in range(1, end + 1) if n == 1 or word[end - n : end] in known]
+            rows = [chances[pieces.at(sums, np.array([end - n]), n)[0]] for n in ways]
+            forward.append(tuple(sum(forward[end - n][i] * Fraction(row[i]) for n, row in zip(ways, rows)) for i in (0, 1)))
+        expected = [math.log(x.numerator) - math.log(x.denominator) for x in forward[-1]]
+        assert np.allclose(logs, expected, rtol=1e-9)
+
+
 def test_language_model_equals_direct_counting(spark):
     texts = [*ODD_TEXTS[:9], *(sentence(i, 80, 60) for i in range(40))]
     training, end = texts[::2], "</s>"
