@@ -27,7 +27,7 @@ from luxrank.session import scratch_path
 from luxrank.sources.tables import load_table
 
 DICTIONARY_BYTES = 1 << 16
-# Documents that the dictionary is trained on, and the ids used of each.
+# Documents that the dictionary is trained on, on average (twice as many at most), and the ids used of each.
 SAMPLE_ROWS = 1_000
 SAMPLE_IDS = 4_096
 
@@ -36,17 +36,24 @@ def _with_end(ids: np.ndarray, end_id: int, width: str) -> bytes:
     return np.append(ids, np.uint32(end_id)).astype(width).tobytes()
 
 
-def train_dictionary(documents: DataFrame, text_column: str, definition: str, end_id: int, width: str) -> bytes:
-    """A dictionary trained on the serialized ids of a bounded sample of documents."""
+def train_dictionary(
+    documents: DataFrame, id_column: str, text_column: str, definition: str, end_id: int, width: str
+) -> bytes:
+    """A dictionary trained on the serialized ids of a bounded sample of documents.
+
+    Documents are chosen by a hash of id and text, so copies of a text and
+    documents without one are chosen one by one.
+    """
     share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
-    sample = documents.where(F.pmod(F.xxhash64(text_column), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = documents.where(F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def serialize(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, bounds = WordTokenizer(definition).encode(part.column("text"))
         rows = [_with_end(ids[a:b][:SAMPLE_IDS], end_id, width) for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.record_batch([pa.array(rows, pa.binary())], ["ids"])
 
-    samples = [bytes(row.ids) for row in map_text(sample, text_column, text_column, serialize, "ids binary").collect()]
+    rows = map_text(sample, text_column, text_column, serialize, "ids binary").limit(2 * SAMPLE_ROWS).collect()
+    samples = [bytes(row.ids) for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little to train on: the samples themselves are the dictionary
@@ -68,7 +75,7 @@ def write_token_files(
     """
     spark = documents.sparkSession
     width = "<u2" if max(end_id, *WordTokenizer(definition).vocabulary_range()) < 1 << 16 else "<u4"
-    dictionary = train_dictionary(documents, text_column, definition, end_id, width)
+    dictionary = train_dictionary(documents, id_column, text_column, definition, end_id, width)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, width, bytearray(dictionary))], "dictionary string, width string, content binary") \
         .coalesce(1).write.parquet(f"{path}/dictionary")

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from luxrank.llm import token_files
 from luxrank.llm.packing import best_fit_decreasing, document_pieces, lower_bound, pack_pieces
 from luxrank.llm.token_files import read_token_files, write_token_files
 from luxrank.llm.token_ids import WordTokenizer, tokenizer_json
@@ -33,6 +34,16 @@ def test_word_tokenizer_equals_the_library(texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == _ids(texts)
 
 
+def test_dictionary_sample_is_bounded(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(token_files, "SAMPLE_ROWS", 20)
+    monkeypatch.setattr(token_files.zstandard, "train_dictionary", lambda size, samples: sizes.append(len(samples)) or
+                        token_files.zstandard.ZstdCompressionDict(b"".join(samples)))
+    for docs in (documents(spark, [None] * 1000), documents(spark, ["a"] * 1000).selectExpr("1 AS doc_id", "string(null) AS text")):
+        token_files.train_dictionary(docs, "doc_id", "text", tokenizer_json(), 2, "<u2")
+    assert 0 < sizes[0] <= 40 and sizes[1] <= 40
+
+
 def test_token_files_round_trip(spark):
     path = scratch_path(spark, "token-files-test")
     write_token_files(documents(spark, TEXTS), path, tokenizer_json(), end_id=2)
