@@ -1,8 +1,8 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped by workers.
 
-Counting packs each task's distinct bigrams into arrays, dealt out by the
-first word, so that Spark moves a few rows of packed counts instead of a row
-for every word. A merging task adds them up and writes its share of the
+Counting packs each task's distinct bigrams into arrays, dealt out by the hash
+of both words, so that Spark moves a few rows of packed counts instead of a row
+for every word, and a frequent word's bigrams are spread over all tasks. A merging task adds them up and writes its share of the
 bigrams as arrays sorted by hash. A second merge does the same for the words.
 Scoring looks every bigram up in these arrays; no task holds the whole model
 in its own memory.
@@ -92,8 +92,11 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
         first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])))
         counts = np.diff(np.append(first, len(order))).astype(np.uint32)
         before, tokens = before[first], tokens[first]
+        dealt = _bucket(join_hashes(before, tokens), bits)
+        order = np.argsort(dealt, kind="stable")
+        before, tokens, counts = before[order], tokens[order], counts[order]
         rows = []
-        bounds = np.searchsorted(_bucket(before, bits), np.arange((1 << bits) + 1))
+        bounds = np.searchsorted(dealt[order], np.arange((1 << bits) + 1))
         for bucket, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             if a < b:
                 heads, runs = np.unique(before[a:b], return_counts=True)
@@ -203,7 +206,8 @@ class MappedModel:
         spread = m.word_discounts
         lower = np.maximum(ahead - spread[np.minimum(ahead, 3).astype(int)], 0) / max(m.bigrams, 1) + m.freed / (m.words + 1)
         weight = np.where(count > 0, (m.discounts[1] * once + m.discounts[2] * twice + m.discounts[3] * more) / np.maximum(count, 1), 1.0)
-        pairs = self._look_up("bigrams", "bigram-counts", join_hashes(before, tokens), _bucket(before, m.bits), ())
+        keys = join_hashes(before, tokens)
+        pairs = self._look_up("bigrams", "bigram-counts", keys, _bucket(keys, m.bits), ())
         head = np.searchsorted(words, before)
         kept = np.maximum(pairs - m.discounts[np.minimum(pairs, 3)], 0) / np.maximum(count[head], 1)
         chance = np.log10(kept + weight[head] * lower[number])

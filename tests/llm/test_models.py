@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from luxrank.llm import language_id, language_model, quality, toxicity
+from luxrank.llm.mapped_arrays import map_array
 from luxrank.llm.words import prefix_sums
 from tests.llm.rows import ODD_TEXTS, documents, sentence, words
 
@@ -112,3 +113,14 @@ def test_language_model_equals_direct_counting(spark):
         w = [*words(texts[row.doc_id]), end]
         assert (row.n_tokens, row.n_known) == (len(w), sum(tokens[x] > 0 for x in w))
         assert math.isclose(row.score, sum(math.log10(chance(h, x)) for h, x in zip([end, *w], w)), rel_tol=1e-9)
+
+
+def test_bigrams_of_a_frequent_word_are_spread(spark, monkeypatch):
+    docs = documents(spark, [" ".join(f"the w{i * 50 + j}" for j in range(50)) for i in range(8)])
+    whole = language_model.train(docs)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 1000)
+    model = language_model.train(docs)
+    sizes = [len(map_array(model.folder, f"bigrams-{i}")) for i in range(1 << model.bits)]
+    assert sum(sizes) == model.bigrams == whole.bigrams and max(sizes) < 0.4 * model.bigrams
+    one, many = ({r.doc_id: r.score for r in language_model.score(docs, m).collect()} for m in (whole, model))
+    assert one == pytest.approx(many)
