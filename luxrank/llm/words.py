@@ -44,6 +44,9 @@ def _table(ranges: list[tuple[int, int]]) -> np.ndarray:
 # 0x80 or above, so byte tables state these classes exactly.
 NOT_SPACE = _table([(0x20, 0x20), (0x09, 0x0D)])
 LETTERS_AND_DIGITS = _table([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
+# Punctuation and line ends that part phrases, and words between them, spaces and tabs.
+PHRASE_ENDS = ~_table([(ord(c), ord(c)) for c in ".,;:!?"] + [(0x0A, 0x0D)])
+IN_PHRASE = ~PHRASE_ENDS & _table([(0x20, 0x20), (0x09, 0x09)])
 
 
 class _Powers:
@@ -139,6 +142,16 @@ def word_and_stem_hashes(
     return [np.concatenate(h) for h in hashes], np.searchsorted(np.concatenate(positions), offsets)
 
 
+def words_in_place(texts: pa.Array, word_byte: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The texts' bytes, each word's start, end and hash in them, and where each text's words start."""
+    data, offsets = text_buffer(texts)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for part, starts, ends, at in word_spans(data, offsets, word_byte):
+        found.append((starts + at, ends + at, span_hashes(prefix_sums(part), starts, ends)))
+    starts, ends, hashes = (np.concatenate(arrays) for arrays in zip(*found))
+    return data, starts, ends, hashes, np.searchsorted(starts, offsets)
+
+
 def join_hashes(*parts: np.ndarray) -> np.ndarray:
     """One hash per row for a sequence of hashes; the order of the parts matters."""
     total = np.zeros(len(parts[0]), dtype=np.uint64)
