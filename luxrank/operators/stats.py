@@ -102,7 +102,7 @@ def asset_trend(matches: DataFrame) -> DataFrame:
     map-side partial sums, so a busy asset is never gathered in one task.
     """
     utc = F.to_utc_timestamp(F.coalesce(F.col("captured_at"), F.col("received_at")), F.current_timezone())
-    month = F.date_trunc("month", utc)
+    month = F.date_trunc("month", utc).cast("date")
     per_month = matches.groupBy(*KEY, month.alias("survey_month")).agg(
         F.count(F.lit(1)).alias("observation_count"),
         F.sum("low_performance").cast("long").alias("low_performance_count"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luxrank.operators import campaign, nearest, outages, readings, registry, reports, scoring, sensitivity, stats, tiles
+from luxrank.operators import campaign, lit_areas, nearest, outages, readings, registry, reports, scoring, sensitivity, stats, tiles
+from luxrank.operators import fault_groups as groups
 from luxrank.plans.merge import merged_stats, update_stored_stats
 from luxrank.plans.prioritize import Prioritization
 from luxrank.session import broadcast_if_small, scratch_path
@@ -359,6 +360,31 @@ def stream_upload_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
     return survey.table("upload_batch_profile").read()
 
 
+def stream_flag_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each light first met the flag rule, kept current by a stream of reading files."""
+    survey = _survey_stream(spark, folder)
+    survey.start_flag_alerts().awaitTermination()
+    return survey.table("flag_alerts").read()
+
+
+def fault_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Priority assets that stand close together, which may share a circuit fault."""
+    run = _run(spark, folder)
+    return groups.fault_groups(run.priority(), run.registry)
+
+
+def unlisted_lit_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Lit areas that no inventory lists, from bright readings far from every known light."""
+    return lit_areas.unlisted_lit_areas(unmatched_readings(spark, folder))
+
+
+def rebuild_governed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings without re-sent copies, with lux cap, cutoff and low flag worked out afresh."""
+    from luxrank.plans.governed import rebuild_governed_readings as rebuild
+
+    return rebuild(spark, load_readings(spark, folder), scratch_path(spark, "governed"))
+
+
 def device_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor unit: rows, match rate and the share of its most-read asset."""
     from luxrank.operators.funnel import device_quality_profile as profile

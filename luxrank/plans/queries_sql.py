@@ -603,7 +603,7 @@ UNION ALL
 
 ASSET_TREND_SQL = f"""{_FULL}
 SELECT m.asset_source, m.asset_id,
-       date_trunc('month', COALESCE(r.captured_at, r.received_at)) AS survey_month,
+       CAST(date_trunc('month', COALESCE(r.captured_at, r.received_at)) AS DATE) AS survey_month,
        count(*) AS observation_count, CAST(sum(m.low_performance) AS BIGINT) AS low_performance_count,
        sum(m.low_performance) / count(*) AS pct_low_performance
 FROM matches m JOIN readings_numbered r USING (rid)
@@ -641,6 +641,54 @@ SELECT zoom, tile_x, tile_y, count(*) AS reading_count,
        sum(low_performance) / count(*) AS pct_low_performance, avg(Lux_mean_capped) AS mean_lux_mean_capped
 FROM placed GROUP BY zoom, tile_x, tile_y"""
 
+STREAM_FLAG_ALERTS_SQL = f"""{_FULL},
+uploads AS (
+  SELECT asset_source, asset_id, received_at, count(*) AS n, sum(low_performance) AS low FROM matches GROUP BY ALL
+),
+running AS (
+  SELECT asset_source, asset_id, received_at AS alert_at, CAST(sum(n) OVER so_far AS BIGINT) AS observation_count,
+         CAST(sum(low) OVER so_far AS BIGINT) AS low_performance_count
+  FROM uploads WINDOW so_far AS (PARTITION BY asset_source, asset_id ORDER BY received_at)
+)
+SELECT *, low_performance_count / observation_count AS pct_low_performance FROM running
+WHERE observation_count >= 20 AND low_performance_count / observation_count >= 0.3
+QUALIFY row_number() OVER (PARTITION BY asset_source, asset_id ORDER BY alert_at) = 1"""
+
+FAULT_GROUPS_SQL = f"""WITH RECURSIVE {_FULL.removeprefix("WITH ")},
+priority AS (SELECT * FROM ranked WHERE asset_flag AND severity_tier IN ('Critical', 'High')),
+links AS (
+  SELECT a.rank_overall AS a, b.rank_overall AS b FROM priority a JOIN priority b
+    ON {_distance('a.asset_latitude', 'a.asset_longitude', 'b.asset_latitude', 'b.asset_longitude')} <= 300
+),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT p.asset_source, p.asset_id, p.severity_tier,
+       first(m.asset_source ORDER BY m.layer_no, m.source_file, m.source_row) AS group_source,
+       first(m.asset_id ORDER BY m.layer_no, m.source_file, m.source_row) AS group_asset_id,
+       count(*) AS group_size, count(*) FILTER (m.severity_tier = 'Critical') AS group_critical_assets
+FROM priority p JOIN reached r ON r.a = p.rank_overall JOIN priority m ON m.rank_overall = r.b
+GROUP BY p.asset_source, p.asset_id, p.severity_tier"""
+
+REBUILD_GOVERNED_READINGS_SQL = f"""WITH typed AS (
+  SELECT {_num('Latitude')} AS Latitude, {_num('Longitude')} AS Longitude, {_num('Lux_mean')} AS Lux_mean,
+         device_id, captured_at, received_at, upload_batch
+  FROM lux_readings
+),
+kept AS (
+  SELECT * FROM typed WHERE abs(Latitude) <= 90 AND abs(Longitude) <= 180 AND isfinite(Lux_mean)
+  QUALIFY device_id IS NULL OR captured_at IS NULL OR row_number() OVER (
+    PARTITION BY device_id, captured_at, Latitude, Longitude, Lux_mean ORDER BY received_at, upload_batch) = 1
+),
+cap AS (SELECT min(Lux_mean) AS lux FROM (FROM kept SELECT Lux_mean, cume_dist() OVER (ORDER BY Lux_mean) AS p) WHERE p >= 0.995),
+capped AS (SELECT kept.*, least(Lux_mean, cap.lux) AS Lux_mean_capped FROM kept, cap),
+cutoff AS (
+  SELECT COALESCE(min(Lux_mean_capped), 0) AS lux
+  FROM (FROM capped SELECT Lux_mean_capped, cume_dist() OVER (ORDER BY Lux_mean_capped) AS p WHERE Lux_mean_capped > 0)
+  WHERE p >= 0.15
+)
+SELECT Latitude, Longitude, Lux_mean, Lux_mean_capped, CAST(Lux_mean_capped <= cutoff.lux AS BIGINT) AS low_performance,
+       device_id, captured_at, received_at, upload_batch
+FROM capped, cutoff"""
+
 # Query name to reference SQL. Jobs whose returned rows equal a batch query's
 # rows share its SQL.
 REFERENCE_SQL = {
@@ -693,5 +741,8 @@ REFERENCE_SQL = {
     "validation_report": VALIDATION_REPORT_SQL,
     "asset_trend": ASSET_TREND_SQL,
     "outage_episodes": OUTAGE_EPISODES_SQL,
+    "stream_flag_alerts": STREAM_FLAG_ALERTS_SQL,
+    "fault_groups": FAULT_GROUPS_SQL,
+    "rebuild_governed_readings": REBUILD_GOVERNED_READINGS_SQL,
     "light_level_tiles": LIGHT_LEVEL_TILES_SQL,
 }

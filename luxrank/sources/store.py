@@ -43,6 +43,27 @@ class HadoopPaths:
             return []
         return [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))]
 
+    def files(self, folder: str, ending: str) -> list[str]:
+        """Files below a folder with a name ending, as paths within it, in order; hidden ones are left out."""
+        if not self.exists(folder):
+            return []
+        root = self._fs(folder).getFileStatus(self._path(folder)).getPath().toString().rstrip("/") + "/"
+        found, names = self._fs(folder).listFiles(self._path(folder), True), []
+        while found.hasNext():
+            name = found.next().getPath().toString().removeprefix(root)
+            if name.endswith(ending) and not any(part.startswith((".", "_")) for part in name.split("/")):
+                names.append(name)
+        return sorted(names)
+
+    def first_line(self, path: str) -> str:
+        """The first line of a text file; empty for an empty file."""
+        java = self._jvm.java.io
+        reader = java.BufferedReader(java.InputStreamReader(self._fs(path).open(self._path(path)), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
     def delete(self, path: str) -> None:
         """Delete a folder this process wrote."""
         self._fs(path).delete(self._path(path), True)

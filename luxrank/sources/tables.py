@@ -18,8 +18,8 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Reading uploads as headed CSV files, all columns as text.
+def read_uploads(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Reading uploads as headed CSV files, all columns as text; a folder or a list of files.
 
     Files need only the five reading columns. Where ``upload_batch`` is absent
     it is the file's name, and ``received_at`` is the time the file was last

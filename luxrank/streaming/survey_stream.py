@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from luxrank.operators import alerts
 from luxrank.operators import funnel as funnel_ops
 from luxrank.operators.nearest import CellIndex, match_typed
 from luxrank.operators.readings import typed_readings
@@ -75,7 +76,7 @@ class SurveyStream:
 
     def table(self, name: str) -> VersionedTable:
         """An output table of the stream jobs: asset_stats, reading_counters,
-        ranked_assets or upload_batch_profile."""
+        ranked_assets, flag_alerts, flag_alert_changes or upload_batch_profile."""
         return VersionedTable(self.spark, f"{self.out_root}/{name}")
 
     def _annotated(self) -> DataFrame:
@@ -97,25 +98,49 @@ class SurveyStream:
         State is one row per matched asset plus one for unmatched readings.
         """
         groups = funnel_ops.reading_groups(self._annotated())
+        groups_table = self.table("asset_groups")
         stats_table = self.table("asset_stats")
         counters_table = self.table("reading_counters")
         ranked_table_ = self.table("ranked_assets")
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             version = batch_id + 1
-            stats = funnel_ops.stats_from_groups(batch).select(*STATS_COLUMNS)
-            stats_table.write(stats, version)
-            counters_table.write(funnel_ops.counters_from_groups(batch), version)
+            # Written first: a micro-batch that is used twice is read and matched twice.
+            groups_table.write(batch, version)
+            written_groups = groups_table.read(version)
+            stats_table.write(funnel_ops.stats_from_groups(written_groups).select(*STATS_COLUMNS), version)
+            counters_table.write(funnel_ops.counters_from_groups(written_groups), version)
             if ranked:
                 written = stats_table.read(version)
                 metrics = asset_metrics(written, self.registry, keep_order=True)
                 ranked_table_.write(ranked_table(rank_scored(score_assets(metrics, self.score))), version)
                 ranked_table_.drop_superseded()
-            stats_table.drop_superseded()
-            counters_table.drop_superseded()
+            for table in (groups_table, stats_table, counters_table):
+                table.drop_superseded()
 
         return self._start(groups, "asset_groups", sink, trigger or {"availableNow": True})
 
+    def start_flag_alerts(self, trigger: dict | None = None) -> StreamingQuery:
+        """Raise an alert for each light when its readings first meet the flag rule.
+
+        State is one row per matched asset and upload time, so a late upload
+        can move, add or withdraw an alert. Each micro-batch replaces the table
+        ``flag_alerts`` and adds a version to ``flag_alert_changes`` that holds
+        only the alerts it raised, changed or withdrew.
+        """
+        matches = match_typed(typed_readings(self.raw_stream), self.index, float(self.match.max_distance_ft))
+        alerts_table, changes_table = self.table("flag_alerts"), self.table("flag_alert_changes")
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            version = batch_id + 1
+            alerts_table.write(alerts.flag_alerts(batch, self.score), version)
+            earlier = [v for v in alerts_table.complete_versions() if v < version]
+            before = alerts_table.read(earlier[-1]) if earlier else None
+            changes_table.write(alerts.alert_changes(before, alerts_table.read(version)), version)
+            alerts_table.drop_superseded()
+
+        return self._start(alerts.upload_sums(matches), "flag_alerts", sink, trigger or {"availableNow": True})
+
     def start_batch_profile(self, trigger: dict | None = None) -> StreamingQuery:
         """Keep one profile row per upload batch current; state is one row per batch."""
         profile = funnel_ops.upload_batch_profile(self._annotated())
