@@ -1,7 +1,7 @@
 """Frequent phrases whose words belong together, mined length by length.
 
-The occurrences of phrases are kept as a relation: for each text, the phrase that
-starts at each place, in order, with an empty place between pieces. A phrase one
+The occurrences of phrases are kept as a relation: the phrase that starts at each
+place of the texts, in order, with an empty place between pieces. A phrase one
 word longer occurs where two phrases stand at neighbouring places, so joining the
 sorted relation with itself, shifted by one place, gives all its occurrences.
 They are counted in groups, and only those of frequent phrases are written as the
@@ -29,14 +29,16 @@ from luxrank.sources.tables import load_table
 # Bits of the table of frequent phrases (8 MB).
 TABLE_BITS = 1 << 26
 # Places of the relation that are counted together.
-COUNTED_PLACES = 1 << 21
+COUNTED_PLACES = 1 << 20
+# Places in a row of the relation; a longer run of neighbouring phrases is one row.
+ROW_PLACES = 256
 # Parts in which a language's phrases are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 NO_LANGUAGE = "und"
 
 
-def phrase_places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    """The word at each place of the texts, where each text's places start, and the words themselves.
+def phrase_places(part: pa.RecordBatch) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The word at each place of the texts, and the words themselves.
 
     A place is a 64-bit id of word and language, or 0 between two pieces. The
     words come as their bytes, starts, ends, ids and text numbers.
@@ -47,20 +49,16 @@ def phrase_places(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, tuple[n
     ids = np.maximum(join_hashes(hashes, language[owner]), np.uint64(1))
     piece = np.searchsorted(np.flatnonzero(PHRASE_ENDS[data]), starts)
     gap = np.zeros(len(ids), np.int64)
-    gap[1:] = (piece[1:] != piece[:-1]) & (owner[1:] == owner[:-1])
-    before = np.cumsum(gap)
+    gap[1:] = (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])
     places = np.zeros(len(ids) + int(gap.sum()), np.uint64)
-    places[np.arange(len(ids)) + before] = ids
-    return places, bounds + np.append(0, before)[bounds], (data, starts, ends, ids, owner)
+    places[np.arange(len(ids)) + np.cumsum(gap)] = ids
+    return places, (data, starts, ends, ids, owner)
 
 
-def longer(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The phrase one word longer that starts at each place, or 0; the last place of a text has none."""
+def longer(places: np.ndarray) -> np.ndarray:
+    """The phrase one word longer that starts at each place, or 0 where there is none."""
     found = np.zeros(len(places), np.uint64)
-    both = (places[:-1] != 0) & (places[1:] != 0)
-    ends = bounds[1:-1]
-    both[ends[(ends > 0) & (ends < len(places))] - 1] = False
-    at = np.flatnonzero(both)
+    at = np.flatnonzero((places[:-1] != 0) & (places[1:] != 0))
     found[at] = np.maximum(join_hashes(places[at], places[at + 1]), np.uint64(1))
     return found
 
@@ -84,29 +82,34 @@ class BitTable:
         return np.where((words >> (ids & np.uint64(31)).astype(np.uint32)) & np.uint32(1), ids, np.uint64(0))
 
 
-def _relation(places: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """The relation's rows: one per text that has two phrases at neighbouring places."""
-    useful = np.append(0, np.cumsum(longer(places, bounds) != 0))
-    rows = np.flatnonzero(useful[bounds[1:]] > useful[bounds[:-1]])
-    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(places.view(np.int64)))
-    return pa.record_batch([lists.take(pa.array(rows))], ["places"])
+def _relation(places: np.ndarray) -> pa.RecordBatch:
+    """The relation's rows: runs of neighbouring phrases, each followed by a 0, many to a row."""
+    used = np.concatenate([[False], places != 0, [False]])
+    used[1:-1] &= used[:-2] | used[2:]  # a phrase without a neighbour gets no longer
+    keep = np.flatnonzero(used[1:] | used[:-1])
+    places = np.where(used[1:], np.append(places, np.uint64(0)), np.uint64(0))[keep]
+    ends = np.flatnonzero(places == 0) + 1
+    last = np.append(np.diff(ends // ROW_PLACES) > 0, True)[: len(ends)]
+    bounds = pa.array(np.append(0, ends[last]).astype(np.int32))
+    return pa.record_batch([pa.ListArray.from_arrays(bounds, pa.array(places.view(np.int64)))], ["places"])
 
 
-def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and bounds of the relation's texts, in parts of bounded size; a longer text comes alone."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The relation's places in parts of bounded size, cut between rows; a longer row comes alone."""
     for batch in batches:
-        lists = batch.column(0)
-        places = lists.flatten().to_numpy().view(np.uint64)
-        bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64)
-        while len(bounds) > 1:
-            last = max(int(np.searchsorted(bounds, bounds[0] + COUNTED_PLACES, side="right")) - 1, 1)
-            yield places[bounds[0] : bounds[last]], bounds[: last + 1] - bounds[0]
-            bounds = bounds[last:]
+        places = batch.column(0).flatten().to_numpy().view(np.uint64)
+        ends = np.cumsum(batch.column(0).value_lengths().to_numpy())
+        start = 0
+        while start < len(places):
+            fit = int(np.searchsorted(ends, start + COUNTED_PLACES, side="right")) - 1
+            end = int(ends[fit]) if fit >= 0 and ends[fit] > start else int(ends[fit + 1])
+            yield places[start:end]
+            start = end
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for places, bounds in _row_groups(batches):
-        found = longer(places, bounds)
+    for places in _parts(batches):
+        found = longer(places)
         at = np.flatnonzero(found)
         _, first, n = np.unique(found[at], return_index=True, return_counts=True)
         at = at[first]
@@ -136,7 +139,7 @@ def frequent_phrases(
     )
 
     def count_words(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        _, _, (data, starts, ends, ids, owner) = phrase_places(part)
+        _, (data, starts, ends, ids, owner) = phrase_places(part)
         found, first, n = np.unique(ids, return_index=True, return_counts=True)
         words = [data[s:e].tobytes().lower() for s, e in zip(starts[first].tolist(), ends[first].tolist())]
         yield pa.record_batch(
@@ -162,8 +165,7 @@ def frequent_phrases(
     known = spark.sparkContext.broadcast(BitTable(frequent))
 
     def first_relation(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        places, bounds, _ = phrase_places(part)
-        yield _relation(known.value.keep(places), bounds)
+        yield _relation(known.value.keep(phrase_places(part)[0]))
 
     relation = write_and_read(
         map_text(texts, "id", "text", first_relation, "places array<bigint>", ("language_key",)), "occurrences"
@@ -197,8 +199,8 @@ def _extended(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     known = relation.sparkSession.sparkContext.broadcast(BitTable(frequent))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, bounds in _row_groups(batches):
-            yield _relation(known.value.keep(longer(places, bounds)), bounds)
+        for places in _parts(batches):
+            yield _relation(known.value.keep(longer(places)))
 
     return relation.mapInArrow(extend, "places array<bigint>")
 

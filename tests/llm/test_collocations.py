@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from luxrank.llm.collocations import collocations
 from luxrank.llm import collocations as module
@@ -46,6 +47,7 @@ def _texts(rng, n):
 
 def test_collocations_equal_plain_restatement(spark, monkeypatch):
     monkeypatch.setattr(module, "COUNTED_PLACES", 500)
+    monkeypatch.setattr(module, "ROW_PLACES", 20)
     texts = [*ODD_TEXTS, "a b" * 3, "...", *_texts(random.Random(5), 150)]
     docs = documents(spark, texts)
     rows = [("en" if i % 3 else None, text) for i, text in enumerate(texts)]
@@ -66,9 +68,14 @@ def test_no_rows(spark):
 
 
 def test_places_part_pieces_and_texts():
-    import pyarrow as pa
-
     part = pa.record_batch([pa.array(["a b. c", None, "b c"]), pa.array([1, 1, 1])], ["text", "language_key"])
-    places, bounds, _ = module.phrase_places(part)
-    assert bounds.tolist() == [0, 4, 4, 6] and (places == 0).tolist() == [False, False, True, False, False, False]
-    assert np.flatnonzero(module.longer(places, bounds)).tolist() == [0, 4]
+    places = module.phrase_places(part)[0]
+    assert (places == 0).tolist() == [False, False, True, False, True, False, False]
+    assert np.flatnonzero(module.longer(places)).tolist() == [0, 5]
+
+
+def test_relation_keeps_neighbours(monkeypatch):
+    monkeypatch.setattr(module, "ROW_PLACES", 4)
+    places = np.array([0, 1, 2, 0, 0, 3, 0, 4, 5, 6, 7, 8, 0, 9, 1], np.uint64)
+    assert module._relation(places)["places"].to_pylist() == [[1, 2, 0], [4, 5, 6, 7, 8, 0], [9, 1, 0]]
+    assert module._relation(places[:0]).num_rows == module._relation(places[3:7]).num_rows == 0
