@@ -49,7 +49,7 @@ def type_of(df: DataFrame, column: str) -> str:
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, id_column: str, label_column: str, max_rows: int
 ) -> DataFrame:
-    """About ``max_rows`` labelled documents at most, with their label as ``label``.
+    """About ``max_rows`` labelled documents at most, with their label as ``label`` in place of any such column.
 
     Labels are sampled by a hash of the id, so the choice does not depend on
     the layout of the data. An id labelled more than once takes its largest
@@ -63,4 +63,4 @@ def labelled_sample(
         .groupBy(id_column)
         .agg(F.max(F.col(label_column).cast("int")).alias("label"))
     )
-    return documents.join(F.broadcast(chosen), id_column)
+    return documents.drop("label").join(F.broadcast(chosen), id_column)

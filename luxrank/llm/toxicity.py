@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxrank.llm.frames import hash_remainder, labelled_sample, map_text, type_of
-from luxrank.llm.words import LETTERS_AND_DIGITS, join_hashes, word_and_stem_hashes
+from luxrank.llm.words import LETTERS_AND_DIGITS, join_hashes, text_batches, word_and_stem_hashes
 from luxrank.sources.tables import load_table
 
 BITS = 20
@@ -25,6 +25,8 @@ PASSES = 3
 # Labelled documents used for fitting, and how many a separately fitted part has.
 MAX_TRAINING_ROWS = 24_000
 PART_ROWS = 4_000
+# Text whose features are built at once while fitting.
+FEATURE_BYTES = 1 << 19
 
 
 def features(texts: pa.Array, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +63,14 @@ class Ftrl:
 
 
 def distinct_features(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's distinct feature slots."""
-    slots, owner = features(texts)
-    keys = np.unique((owner << BITS) | slots)
-    return np.split(keys & ((1 << BITS) - 1), np.searchsorted(keys >> BITS, np.arange(1, len(texts))))
+    """Each text's distinct feature slots, found for a few hundred KB of text at a time."""
+    found: list[np.ndarray] = []
+    for part in text_batches(pa.record_batch([texts], ["text"]), "text", FEATURE_BYTES):
+        slots, owner = features(part.column("text"))
+        keys = np.unique((owner << BITS) | slots)
+        each = np.split(keys & ((1 << BITS) - 1), np.searchsorted(keys >> BITS, np.arange(1, part.num_rows)))
+        found.extend(slots.astype(np.int32) for slots in each)
+    return found
 
 
 def fit(sample: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
