@@ -28,7 +28,7 @@ from luxrank.llm.frames import map_text, type_of
 from luxrank.llm.groups import map_groups
 from luxrank.llm.near_dedup import shingles
 from luxrank.llm.words import join_hashes, mix, text_buffer
-from luxrank.session import write_and_read
+from luxrank.session import broadcast_if_small, write_and_read
 from luxrank.sources.tables import load_table
 
 # Texts of a tile, and bytes of their bitmaps, that a task compares at once.
@@ -209,11 +209,12 @@ def jaccard_groups(
         "set-classes",
     )
     entries = classes.select("member", "band", F.explode("keys").alias("tile"))
+    repeated = write_and_read(entries.groupBy("tile").count().where("count > 1").select("tile"), "repeated-tiles")
+    shared = write_and_read(entries.join(broadcast_if_small(repeated, 40), "tile"), "tile-members")
     marks = [F.bit_xor(F.xxhash64("member", F.lit(i))).alias(f"mark_{i}") for i in (0, 1)]
     # Tiles of the same texts would repeat the same comparisons.
     tiles = write_and_read(
-        entries.groupBy("tile").agg(F.count(F.lit(1)).alias("size"), F.min("band").alias("band"), *marks)
-        .where("size > 1")
+        shared.groupBy("tile").agg(F.count(F.lit(1)).alias("size"), F.min("band").alias("band"), *marks)
         .groupBy("size", "band", "mark_0", "mark_1").agg(F.min("tile").alias("tile"))
         .select("tile", "size"),
         "tiles",
@@ -221,7 +222,7 @@ def jaccard_groups(
     size = F.col("size")
     blocks = F.ceil(F.greatest(size / BLOCK_TEXTS, size * F.length("bits") / BLOCK_BITMAP_BYTES)).cast("int")
     in_tiles = (
-        entries.join(tiles, "tile")
+        shared.join(tiles, "tile")
         .join(classes.select("member", "band", "n", "bits"), ["member", "band"])
         .select("member", "n", "bits", "tile", *in_blocks("member", blocks))
     )
@@ -253,7 +254,9 @@ def jaccard_groups(
         placed.join(totals, "cluster").select(F.col("member").alias("id"), "cluster", *in_blocks("member", F.col("blocks"))),
         "compared-texts",
     )
-    texts = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(dealt, "id")
+    texts = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(
+        broadcast_if_small(dealt, 64), "id"
+    )
 
     def compare_sets(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         offsets = text_buffer(batch.column("text"))[1]
