@@ -124,3 +124,11 @@ def test_bigrams_of_a_frequent_word_are_spread(spark, monkeypatch):
     assert sum(sizes) == model.bigrams == whole.bigrams and max(sizes) < 0.4 * model.bigrams
     one, many = ({r.doc_id: r.score for r in language_model.score(docs, m).collect()} for m in (whole, model))
     assert one == pytest.approx(many)
+
+
+def test_labelled_sample_replaces_a_label_column(spark):
+    from luxrank.llm.frames import labelled_sample
+
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "doc_id int, text string, label string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, None)], "doc_id int, toxic int")
+    assert [(r.doc_id, r.text, r.label) for r in labelled_sample(docs, labels, "doc_id", "toxic", 10).collect()] == [(1, "a", 1)]
