@@ -2,8 +2,11 @@
 
 Counting packs each task's distinct bigrams into arrays, dealt out by the hash
 of both words, so that Spark moves a few rows of packed counts instead of a row
-for every word, and a frequent word's bigrams are spread over all tasks. A merging task adds them up and writes its share of the
-bigrams as arrays sorted by hash. A second merge does the same for the words.
+for every word, and a frequent word's bigrams are spread over all tasks. A
+merging task adds them up and writes its share of the bigrams as arrays sorted
+by hash. A second merge, fed straight from the first, does the same for the
+words. Only buckets with content are sent, so there are never more rows than
+bigrams.
 Scoring looks every bigram up in these arrays; no task holds the whole model
 in its own memory.
 """
@@ -21,13 +24,15 @@ from pyspark.sql import functions as F
 from luxrank.llm.frames import hash_remainder, map_text, type_of
 from luxrank.llm.mapped_arrays import map_array, save_array
 from luxrank.llm.words import NOT_SPACE, join_hashes, word_hashes
-from luxrank.session import scratch_path, write_and_read
+from luxrank.session import scratch_path
 from luxrank.sources.tables import load_table
 
 # The end of a text; it also stands before a text's first word.
 END = np.uint64(0x5BF0_3635_DCE2_1D4B)
 # Text that one merging task is responsible for.
 BUCKET_BYTES = 1 << 24
+# Words take fewer buckets than bigrams: a power of two less.
+WORD_BITS_LESS = 2
 _PACKED = "bucket int, heads binary, runs binary, tails binary, counts binary"
 
 
@@ -54,6 +59,17 @@ def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
 
 
+def _runs(buckets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each bucket that occurs in sorted bucket numbers, with where its run begins and ends."""
+    first = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return zip(buckets[first].tolist(), first.tolist(), [*first[1:].tolist(), len(buckets)])
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _discounts(counts: np.ndarray) -> np.ndarray:
     """Discounts for counts of 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
     n1, n2, n3, n4 = (float(n) for n in counts)
@@ -77,11 +93,16 @@ class LanguageModel:
     word_discounts: np.ndarray  # of the numbers of distinct words before a word
     freed: float  # share of the lower order's probability that its discounts free
 
+    @property
+    def word_bits(self) -> int:
+        return max(0, self.bits - WORD_BITS_LESS)
+
 
 def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LanguageModel:
     """Count all texts and write the model's arrays under the shared checkpoint folder."""
     size = documents.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
     bits = max(0, int(size // BUCKET_BYTES).bit_length())
+    word_bits = max(0, bits - WORD_BITS_LESS)
     folder = scratch_path(documents.sparkSession, "language-model")
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
@@ -96,12 +117,10 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
         order = np.argsort(dealt, kind="stable")
         before, tokens, counts = before[order], tokens[order], counts[order]
         rows = []
-        bounds = np.searchsorted(dealt[order], np.arange((1 << bits) + 1))
-        for bucket, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if a < b:
-                heads, runs = np.unique(before[a:b], return_counts=True)
-                packed = (heads, runs.astype(np.uint32), tokens[a:b], counts[a:b])
-                rows.append((bucket, *(x.tobytes() for x in packed)))
+        for bucket, a, b in _runs(dealt[order]):
+            heads, runs = np.unique(before[a:b], return_counts=True)
+            packed = (heads, runs.astype(np.uint32), tokens[a:b], counts[a:b])
+            rows.append((bucket, *(x.tobytes() for x in packed)))
         yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "heads", "runs", "tails", "counts"]).cast(
             pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("heads", "runs", "tails", "counts"))])
         )
@@ -120,7 +139,7 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
         heads, tails, keys = heads[order], tails[order], keys[order]
         bucket = table["bucket"][0].as_py()
         save_array(folder, f"bigrams-{bucket}", keys)
-        save_array(folder, f"bigram-counts-{bucket}", counts.astype(np.uint32))
+        save_array(folder, f"bigram-counts-{bucket}", _narrow(counts))
         # Of each word: its count, how many words follow it once, twice and more often, and how many precede it.
         kind = np.minimum(counts, 3)
         after = np.column_stack([counts, kind == 1, kind == 2, kind == 3, np.zeros_like(counts)])
@@ -130,40 +149,40 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
         ahead[:, 4] = times
         words, values = _add_up(np.concatenate([words, preceded]), np.concatenate([values, ahead]))
         occurs = [int((counts == n).sum()) for n in range(1, 5)]
-        bounds = np.searchsorted(_bucket(words, bits), np.arange((1 << bits) + 1))
-        rows = [(i, words[a:b].tobytes(), values[a:b].astype(np.uint32).T.tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
+        rows = [(i, words[a:b].tobytes(), _narrow(values[a:b]).T.tobytes()) for i, a, b in _runs(_bucket(words, word_bits))]
         return pa.table(
             {
                 "bucket": pa.array([r[0] for r in rows], pa.int32()),
                 "words": pa.array([r[1] for r in rows], pa.binary()),
                 "sums": pa.array([r[2] for r in rows], pa.binary()),
-                "occurs": pa.array([occurs if i == 0 else [0] * 4 for i in range(len(rows))], pa.list_(pa.int64())),
+                "occurs": pa.array([occurs, *([[0] * 4] * (len(rows) - 1))], pa.list_(pa.int64())),
             }
         )
 
     def merge_words(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
-        sums = [np.frombuffer(x, np.uint32).reshape(5, -1).T for x in table["sums"].to_pylist()]
-        keys, values = _add_up(np.concatenate(words), np.concatenate(sums).astype(np.int64))
+        sums = [
+            np.frombuffer(x, f"u{len(x) // (5 * len(own))}").reshape(5, -1).T.astype(np.int64)
+            for own, x in zip(words, table["sums"].to_pylist())
+        ]
+        keys, values = _add_up(np.concatenate(words), np.concatenate(sums))
         bucket = table["bucket"][0].as_py()
         save_array(folder, f"words-{bucket}", keys)
         save_array(folder, f"word-sums-{bucket}", values)
-        occurs = [int((values[:, 4] == n).sum()) for n in range(1, 5)]
-        return pa.table({"totals": pa.array([[len(keys), int(values[:, 0].sum()), int(values[:, 4].sum()), *occurs]], pa.list_(pa.int64()))})
+        word_occurs = [int((values[:, 4] == n).sum()) for n in range(1, 5)]
+        occurs = np.sum(table["occurs"].to_pylist(), axis=0).tolist()
+        totals = [len(keys), int(values[:, 0].sum()), int(values[:, 4].sum()), *word_occurs, *occurs]
+        return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
 
     packed = map_text(documents, id_column, text_column, count, _PACKED)
-    merged = write_and_read(
-        packed.groupBy("bucket").applyInArrow(merge_bigrams, "bucket int, words binary, sums binary, occurs array<bigint>"),
-        "word-counts",
-    )
-    occurs = merged.agg(*(F.coalesce(F.sum(F.col("occurs")[i]), F.lit(0)) for i in range(4))).first()
+    merged = packed.groupBy("bucket").applyInArrow(merge_bigrams, "bucket int, words binary, sums binary, occurs array<bigint>")
     totals = merged.groupBy("bucket").applyInArrow(merge_words, "totals array<bigint>").collect()
-    total = np.array([row.totals for row in totals], dtype=np.int64).reshape(-1, 7).sum(axis=0)
+    total = np.array([row.totals for row in totals], dtype=np.int64).reshape(-1, 11).sum(axis=0)
     words, tokens, bigrams = (int(n) for n in total[:3])
-    word_discounts = _discounts(total[3:])
+    word_discounts = _discounts(total[3:7])
     kinds = np.array([total[3], total[4], words - total[3] - total[4]])
     freed = float(kinds @ word_discounts[1:]) / bigrams if bigrams else 1.0
-    return LanguageModel(folder, bits, tokens, words, bigrams, _discounts(np.array(occurs)), word_discounts, freed)
+    return LanguageModel(folder, bits, tokens, words, bigrams, _discounts(total[7:]), word_discounts, freed)
 
 
 class MappedModel:
@@ -181,13 +200,12 @@ class MappedModel:
                 self._arrays[name] = None
         return self._arrays[name]
 
-    def _look_up(self, kind: str, values: str, keys: np.ndarray, buckets: np.ndarray, width: tuple[int, ...]) -> np.ndarray:
+    def _look_up(self, kind: str, values: str, keys: np.ndarray, bits: int, width: tuple[int, ...]) -> np.ndarray:
         """The stored values of each key; zero for an unknown one."""
         found = np.zeros((len(keys), *width), dtype=np.int64)
-        order = np.lexsort((keys, buckets))
-        bounds = np.searchsorted(buckets[order], np.arange((1 << self.model.bits) + 1))
-        for bucket, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            known = self._array(f"{kind}-{bucket}") if a < b else None
+        order = np.argsort(keys)
+        for bucket, a, b in _runs(_bucket(keys[order], bits)):
+            known = self._array(f"{kind}-{bucket}")
             if known is not None:
                 own = order[a:b]
                 place = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
@@ -200,14 +218,14 @@ class MappedModel:
         m = self.model
         before, tokens, bounds = token_stream(texts)
         words, number = np.unique(tokens, return_inverse=True)
-        sums = self._look_up("words", "word-sums", words, _bucket(words, m.bits), (5,))
+        sums = self._look_up("words", "word-sums", words, m.word_bits, (5,))
         count, once, twice, more, ahead = sums.T.astype(float)
         base = np.log10((count + 1) / (m.tokens + m.words + 1))
         spread = m.word_discounts
         lower = np.maximum(ahead - spread[np.minimum(ahead, 3).astype(int)], 0) / max(m.bigrams, 1) + m.freed / (m.words + 1)
         weight = np.where(count > 0, (m.discounts[1] * once + m.discounts[2] * twice + m.discounts[3] * more) / np.maximum(count, 1), 1.0)
         keys = join_hashes(before, tokens)
-        pairs = self._look_up("bigrams", "bigram-counts", keys, _bucket(keys, m.bits), ())
+        pairs = self._look_up("bigrams", "bigram-counts", keys, m.bits, ())
         head = np.searchsorted(words, before)
         kept = np.maximum(pairs - m.discounts[np.minimum(pairs, 3)], 0) / np.maximum(count[head], 1)
         chance = np.log10(kept + weight[head] * lower[number])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -10,9 +11,14 @@ import numpy as np
 from pyarrow import fs
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder; Arrow knows the store that Hadoop names s3a as s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def save_array(folder: str, name: str, values: np.ndarray) -> None:
     """Write an array under its name; a repeated task replaces the file with an equal one."""
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = _store(folder)
     store.create_dir(path, recursive=True)
     own = f"{path}/.{name}-{uuid.uuid4().hex}"
     with store.open_output_stream(own) as out:
@@ -22,7 +28,7 @@ def save_array(folder: str, name: str, values: np.ndarray) -> None:
 
 def map_array(folder: str, name: str) -> np.ndarray:
     """Map an array into memory, from the shared folder itself or from a local copy of the file."""
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = _store(folder)
     file = f"{path}/{name}.npy"
     if isinstance(store, fs.LocalFileSystem):
         return np.load(file, mmap_mode="r")

@@ -132,3 +132,14 @@ def test_labelled_sample_replaces_a_label_column(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "doc_id int, text string, label string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, None)], "doc_id int, toxic int")
     assert [(r.doc_id, r.text, r.label) for r in labelled_sample(docs, labels, "doc_id", "toxic", 10).collect()] == [(1, "a", 1)]
+
+
+def test_only_buckets_with_content_are_sent():
+    assert list(language_model._runs(np.array([2, 2, 7, 1 << 40]))) == [(2, 0, 2), (7, 2, 3), (1 << 40, 3, 4)]
+    assert list(language_model._runs(np.zeros(0, np.int64))) == []
+
+
+def test_counts_keep_their_value_in_the_smallest_type():
+    for largest, size in ((200, 1), (1 << 15, 2), (1 << 31, 4), (1 << 40, 8)):
+        counts = language_model._narrow(np.array([1, largest]))
+        assert counts.itemsize == size and counts.tolist() == [1, largest]
