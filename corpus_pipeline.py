@@ -9,6 +9,8 @@ lost executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from luxrank.session import write_and_read
 from luxrank.sources.tables import load_table
 
 
+# A language must be likelier than all others together.
+MIN_LANGUAGE_SCORE = 0.5
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each document as one value, beside its id and text, so that no column names clash."""
     return docs.select(F.struct("*").alias("row"), "doc_id", "text")
@@ -34,17 +40,24 @@ def _numbered(docs: DataFrame) -> DataFrame:
     )
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in some language.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None, min_score: float = MIN_LANGUAGE_SCORE
+) -> DataFrame:
+    """Keep the documents that are surely in one of the wanted languages, by default any that is learned.
 
-    Without labels to learn languages from, that is every text with a letter.
+    A document without a ``lang`` gets the one found. Without labels to learn
+    languages from, every text with a letter stays as it is.
     """
     pieces = vocabulary(piece_file())
     languages, chances = fit(docs, pieces)
     if not languages:
         return docs.where(has_letter("text"))
     found = predict(_whole_rows(docs), pieces, languages, chances, keep=("row",))
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    sure = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
+    if wanted is not None:
+        sure &= F.col("lang_pred").isin(*wanted)
+    language = F.coalesce("row.lang", F.col("lang_pred").cast(docs.schema["lang"].dataType))
+    return found.where(sure).select(*(language.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
