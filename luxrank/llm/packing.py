@@ -3,11 +3,12 @@
 Pieces are dealt into partitions of bounded size and packed there. Dual
 feasible functions give a lower bound for each partition's number of
 sequences; a partition that meets it is proven optimal. The others exchange
-their pieces and are packed again, and the better of the two packings stays.
+their pieces and are packed again, for as long as that saves a sequence.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +24,6 @@ from luxrank.sources.tables import load_table
 
 SEQUENCE_TOKENS = 2048
 PARTITION_PIECES = 1 << 13
-EXCHANGES = 2
 
 
 def document_pieces(
@@ -124,7 +124,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pi
             part, n = table["part"][0].as_py(), table.num_rows
             lengths = table["length"].to_numpy()
             bins, offsets, used = best_fit_decreasing(lengths, capacity)
-            number = (turn << 56) + (part << 32) + bins
+            number = (turn << 52) + (part << 24) + bins
             bound = lower_bound(lengths, capacity)
             table = table.select([*names, "part"])
             for name, column in (("sequence_id", number), ("offset", offsets), ("bins", np.full(n, used)), ("bound", np.full(n, bound))):
@@ -137,19 +137,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_pi
     def sequences(rows: DataFrame) -> int:
         return rows.groupBy("part").agg(F.max("bins").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    done, open_rows = [], packed(pieces, 0)
-    for turn in range(1, EXCHANGES + 1):
-        done.append(open_rows.where("bins = bound"))
-        open_rows = open_rows.where("bins > bound")
-        if open_rows.select("part").distinct().limit(2).count() < 2:
+    done, latest = [], packed(pieces, 0)
+    for turn in itertools.count(1):
+        gap = F.col("bins") > F.col("bound")
+        gaps = latest.where(gap).select("part").distinct().limit(2).count()
+        if gaps == 1:  # it exchanges pieces with a certified partition, if there is one
+            partner = latest.where(~gap).agg(F.min("part")).first()[0]
+            gaps, gap = (0, gap) if partner is None else (2, gap | (F.col("part") == partner))
+        if not gaps:
             break
-        again = packed(open_rows, turn)
-        if sequences(again) >= sequences(open_rows):
+        again = packed(latest.where(gap), turn)
+        if sequences(again) >= sequences(latest.where(gap)):
             break
-        open_rows = again
+        done.append(latest.where(~gap))
+        latest = again
     for part in done:
-        open_rows = open_rows.union(part)
-    return open_rows.select(*names, "sequence_id", "offset")
+        latest = latest.union(part)
+    return latest.select(*names, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

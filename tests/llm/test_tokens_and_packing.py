@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from luxrank.llm import token_files
+from luxrank.llm import packing, token_files
 from luxrank.llm.packing import best_fit_decreasing, document_pieces, lower_bound, pack_pieces
 from luxrank.llm.token_files import read_token_files, write_token_files
 from luxrank.llm.token_ids import WordTokenizer, tokenizer_json
@@ -83,3 +83,21 @@ def test_best_fit_meets_its_bound_from_above(lengths):
 def test_lower_bound_sees_large_pieces():
     assert lower_bound(np.array([26, 26, 26]), 50) == 3
     assert lower_bound(np.array([40, 40, 15, 15]), 50) == 3
+
+
+def test_exchanges_save_sequences(spark, monkeypatch):
+    lengths = np.random.default_rng(5).integers(20, 70, 400).tolist()
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id int, length bigint")
+
+    def sequences():
+        rows = pack_pieces(pieces, 100, partition_pieces=40).collect()
+        assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+        return len({r.sequence_id for r in rows})
+
+    exchanged = sequences()
+    monkeypatch.setattr(packing, "lower_bound", lambda lengths, capacity: 1 << 40)  # nothing is open, so nothing is exchanged
+    assert exchanged < sequences()
+
+
+def test_no_pieces(spark):
+    assert pack_pieces(spark.createDataFrame([], "doc_id int, length bigint")).count() == 0
