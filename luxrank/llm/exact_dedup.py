@@ -35,7 +35,8 @@ def exact_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str
     """Group the rows with equal normalized texts.
 
     Returns every row with all columns but the text, and ``keep_id`` (the
-    smallest id of the group), ``group_size`` and ``kept``. One row of each
+    smallest id of the group), ``group_size`` and ``kept``, which replace any
+    columns of these names. One row of each
     group is kept, also when rows repeat the smallest id. Null and empty texts
     are equal. Rows without an id count as last.
     """
@@ -76,12 +77,16 @@ def exact_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str
         .where("group_size > 1"),
         "text-groups",
     )
-    return hashed.join(groups, "digest", "left").select(
-        "row.*",
+    joined = hashed.where("digest IS NOT NULL").join(groups, "digest", "left").select(
+        "row",
         F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("first.number") == F.col("number"), F.lit(True)).alias("kept"),
     )
+    # Texts without a digest are the only ones of their kind and need no join.
+    alone = hashed.where("digest IS NULL").select("row", "id", F.lit(1).cast("long"), F.lit(True))
+    own = [F.col(f"row.`{c}`") for c in others if c not in ("keep_id", "group_size", "kept")]
+    return joined.union(alone).select(*own, "keep_id", "group_size", "kept")
 
 
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,13 @@ def test_exact_repeated_rows_and_missing_ids(spark):
     assert exact_duplicates(rows.limit(0)).count() == 0
 
 
+def test_exact_groups_replace_columns_of_their_names(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 7), (2, "b", "y", 8), (3, "b", "z", 9)], "doc_id int, text string, kept string, keep_id int")
+    found = exact_duplicates(rows)
+    assert found.columns == ["doc_id", "keep_id", "group_size", "kept"]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, True), (2, 2, 2, True), (3, 2, 2, False)]
+
+
 def _sets(texts, n):
     sets = []
     for text in texts:
