@@ -23,13 +23,23 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button head".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-# Words of class and id names that mark page furniture.
+# Words of class and id names that mark page furniture, alone or with words of layout beside them.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
     "disqus footer form login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "area banner bar block body bottom box container content group inner item items left links list main outer page panel "
+    "right section site top wrap wrapper".split()
+)
+
+
+def _names_furniture(name: str, in_article: bool) -> bool:
+    """Whether a whole class or id name speaks of furniture: ``ad-banner`` does, ``ad-free`` does not."""
+    words = {w.lower() for w in _WORD.findall(name)} - _LAYOUT_WORDS
+    return bool(words) and words <= (_FURNITURE_WORDS if in_article else _FURNITURE_WORDS | {"header"})
 
 
 def _role(tag: str, attributes: str, in_article: bool) -> int:
@@ -46,9 +56,8 @@ def _role(tag: str, attributes: str, in_article: bool) -> int:
                 return FURNITURE
             if (name == "role" and value.lower() in ("main", "article")) or value == "articleBody":
                 article = True
-            elif name in ("class", "id") and not article and tag not in ("html", "body"):
-                words = {w.lower() for w in _WORD.findall(value)}
-                if words & _FURNITURE_WORDS or ("header" in words and not in_article):
+            elif name in ("class", "id") and not article and tag not in _INLINE and tag not in ("html", "body"):
+                if any(_names_furniture(own, in_article) for own in value.split()):
                     return FURNITURE
     return ARTICLE if article else OPEN
 

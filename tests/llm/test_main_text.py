@@ -40,3 +40,11 @@ def test_odd_pages(spark):
     assert _texts(spark, [(None, None), ("x", ""), ("y", "<p>"), ("z", "plain &am text"), (None, "<article>open")]) == [
         "", "", "", "plain &am text", "open",
     ]
+
+
+def test_only_whole_names_of_blocks_mark_furniture(spark):
+    page = (
+        '<article><p>Buy <span class="ad-free">ad-free</span> news</p><section class="related-work"><p>Related work</p></section>'
+        '<div class="ad">Buy</div><div class="main-content ad-banner">Buy more</div><div id="commentList">First!</div></article>'
+    )
+    assert _texts(spark, [("http://a.example/", page)]) == ["Buy ad-free news\nRelated work"]

@@ -35,3 +35,15 @@ def test_unlabelled_documents_stay(spark):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {3, 4}
+
+
+def test_the_language_found_decides(spark):
+    # Made-up texts in two languages, some of them without a label.
+    texts = ["the cat and the dog", "the dog with the bone", "le chat et le chien", "le chien avec un os", "the cat with the bone", "un chat et un os"]
+    labels = ["en", "en", "fr", "fr", None, None]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(texts, labels))], "doc_id int, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in found} == {0: "en", 1: "en", 2: "fr", 3: "fr", 4: "en", 5: "fr"}
+    english = corpus_pipeline.identify_language(spark, docs, "", wanted=["en"])
+    assert {r.doc_id for r in english.collect()} == {0, 1, 4}
+    assert corpus_pipeline.identify_language(spark, docs, "", min_score=1.1).count() == 0
