@@ -149,16 +149,23 @@ def word_likelihoods(letters: np.ndarray, bounds: np.ndarray, pieces: Pieces, ch
     return result
 
 
-def fit(documents: DataFrame, known_pieces: Vocabulary, text_column: str = "text", label_column: str = "lang") -> tuple:
+def fit(
+    documents: DataFrame,
+    known_pieces: Vocabulary,
+    text_column: str = "text",
+    label_column: str = "lang",
+    id_column: str = "doc_id",
+) -> tuple:
     """The languages, sorted, and the chance of each piece in each of them.
 
     A piece's chance is its share of all places in the language's words where
     a piece of the vocabulary stands. Fitting uses about ``MAX_TRAINING_ROWS``
-    documents at most, chosen by a hash of the text.
+    documents at most, chosen by a hash of id and text, so that copies of a text
+    are not chosen together.
     """
     known = documents.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull())
     share = min(1.0, MAX_TRAINING_ROWS / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(text_column), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = known.where(F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 20)) < int(share * (1 << 20)))
     shared = documents.sparkSession.sparkContext.broadcast(known_pieces)
 
     def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

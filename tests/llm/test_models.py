@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from luxrank.llm import language_id, language_model, quality, toxicity
+from luxrank.llm.frames import labelled_sample, map_text
 from luxrank.llm.mapped_arrays import map_array
 from luxrank.llm.words import prefix_sums
 from tests.llm.rows import ODD_TEXTS, documents, sentence, words
@@ -127,8 +128,6 @@ def test_bigrams_of_a_frequent_word_are_spread(spark, monkeypatch):
 
 
 def test_labelled_sample_replaces_a_label_column(spark):
-    from luxrank.llm.frames import labelled_sample
-
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "doc_id int, text string, label string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, None)], "doc_id int, toxic int")
     assert [(r.doc_id, r.text, r.label) for r in labelled_sample(docs, labels, "doc_id", "toxic", 10).collect()] == [(1, "a", 1)]
@@ -143,3 +142,12 @@ def test_counts_keep_their_value_in_the_smallest_type():
     for largest, size in ((200, 1), (1 << 15, 2), (1 << 31, 4), (1 << 40, 8)):
         counts = language_model._narrow(np.array([1, largest]))
         assert counts.itemsize == size and counts.tolist() == [1, largest]
+
+
+def test_language_sample_is_bounded_whatever_repeats(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_TRAINING_ROWS", 100)
+    pieces = language_id.vocabulary(language_id.piece_file())
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'same words' AS text", "'en' AS lang")
+    sizes = []
+    monkeypatch.setattr(language_id, "map_text", lambda df, *rest: sizes.append(df.count()) or map_text(df, *rest))
+    assert language_id.fit(docs, pieces)[0] == ["en"] and 0 < sizes[0] < 200
