@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luxrank.operators import campaign, lit_areas, nearest, outages, readings, registry, reports, scoring, sensitivity, stats, tiles
+from luxrank.operators import campaign, hot_spots, lit_areas, nearest, outages, passes, readings, registry, reports, scoring, sensitivity, stats, tiles
 from luxrank.operators import fault_groups as groups
 from luxrank.plans.merge import merged_stats, update_stored_stats
 from luxrank.plans.prioritize import Prioritization
@@ -405,3 +405,13 @@ def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def light_level_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Light levels of all readings per web map tile, zoom 10 to 18."""
     return tiles.light_level_tiles(readings.clean_readings(_readings(spark, folder).select(*READING_COLUMNS)))
+
+
+def survey_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor unit's passes by each light, so that a parked vehicle counts once."""
+    return passes.survey_passes(_run(spark, folder).matches)
+
+
+def low_light_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual the low shares around each light are, against the whole survey area."""
+    return hot_spots.low_light_hot_spots(_run(spark, folder).metrics)

@@ -691,6 +691,38 @@ FROM capped, cutoff"""
 
 # Query name to reference SQL. Jobs whose returned rows equal a batch query's
 # rows share its SQL.
+SURVEY_PASSES_SQL = f"""{_FULL},
+read AS (
+  SELECT r.device_id, m.asset_source, m.asset_id, r.captured_at, m.low_performance, m.Lux_mean_capped
+  FROM matches m JOIN readings_numbered r USING (rid)
+  WHERE r.device_id IS NOT NULL AND r.captured_at IS NOT NULL
+),
+followed AS (
+  SELECT *, captured_at - lag(captured_at) OVER w <= INTERVAL 300 SECOND AS goes_on
+  FROM read WINDOW w AS (PARTITION BY device_id, asset_source, asset_id ORDER BY captured_at)
+),
+in_passes AS (
+  SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER w AS pass
+  FROM followed WINDOW w AS (PARTITION BY device_id, asset_source, asset_id ORDER BY captured_at)
+)
+SELECT device_id, asset_source, asset_id, min(captured_at) AS started_at, max(captured_at) AS ended_at,
+       count(*) AS reading_count, CAST(sum(low_performance) AS BIGINT) AS low_performance_count,
+       avg(Lux_mean_capped) AS mean_lux_mean_capped
+FROM in_passes GROUP BY device_id, asset_source, asset_id, pass"""
+
+LOW_LIGHT_HOT_SPOTS_SQL = f"""{_FULL},
+seen AS (SELECT *, pct_low_performance AS x FROM metrics WHERE observation_count >= 20),
+area AS (SELECT count(*) AS n, avg(x) AS m, stddev_pop(x) AS s, min(x) < max(x) AS differ FROM seen),
+near AS (
+  SELECT a.asset_source, a.asset_id, a.x, count(*) AS k, avg(b.x) AS mean
+  FROM seen a JOIN seen b
+    ON {_distance('a.asset_latitude', 'a.asset_longitude', 'b.asset_latitude', 'b.asset_longitude')} <= 1000
+  GROUP BY ALL
+)
+SELECT asset_source, asset_id, x AS pct_low_performance, k AS neighbour_count, mean AS neighbour_mean_pct_low,
+       CASE WHEN k < n AND differ THEN k * (mean - m) / (s * sqrt((n * k - k * k) / (n - 1))) END AS z_score
+FROM near, area"""
+
 REFERENCE_SQL = {
     "clean_readings": CLEAN_READINGS_SQL,
     "rejected_readings": REJECTED_READINGS_SQL,
@@ -745,4 +777,6 @@ REFERENCE_SQL = {
     "fault_groups": FAULT_GROUPS_SQL,
     "rebuild_governed_readings": REBUILD_GOVERNED_READINGS_SQL,
     "light_level_tiles": LIGHT_LEVEL_TILES_SQL,
+    "survey_passes": SURVEY_PASSES_SQL,
+    "low_light_hot_spots": LOW_LIGHT_HOT_SPOTS_SQL,
 }
