@@ -8,10 +8,10 @@ readings of other cells have their surroundings counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxrank.operators.proximity import grouped_cells, mutual_cell, near_cells, point, within
+from luxrank.operators.proximity import count_around, grouped_cells, mutual_cell, point
 from luxrank.session import write_and_read
 
 DEFAULT_DISTANCE_FT = 100.0
@@ -31,28 +31,14 @@ def unlisted_lit_areas(
     positions = write_and_read(
         unmatched.where("low_performance = 0")
         .groupBy("Latitude", "Longitude").agg(F.count(F.lit(1)).alias("n"), F.sum("Lux_mean_capped").alias("lux"))
-        .withColumn("cell", mutual_cell("Latitude", "Longitude", distance_ft)),
+        .withColumn("cell", mutual_cell("Latitude", "Longitude", distance_ft))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("cell"))),
         "lit-positions",
     )
-    here = F.struct(*point("Latitude", "Longitude"), F.col("n"))
-    cells = write_and_read(
-        positions.groupBy("cell").agg(F.sum("n").alias("total"), F.collect_list(here).alias("points")), "lit-cells"
-    )
-    sparse = positions.join(cells.where(F.col("total") < min_readings).select("cell", "total"), "cell")
-    around = F.aggregate(
-        F.filter("points", lambda q: within(F.col("here"), q, distance_ft)), F.lit(0).cast("long"), lambda sum_, q: sum_ + q["n"]
-    )
-    surrounded = (
-        sparse.select("Latitude", "Longitude", "n", "lux", "total", here.alias("here"), F.col("cell").alias("a"))
-        .join(near_cells(cells.where(F.col("total") < min_readings), cells, both_ways=True), "a")
-        .join(cells.select(F.col("cell").alias("b"), "points"), "b")
-        .groupBy("Latitude", "Longitude", "n", "lux", "total", F.col("a").alias("cell"))
-        .agg(F.sum(around).alias("near"))
-        .where(F.col("total") + F.col("near") >= min_readings)
-    )
     columns = ["Latitude", "Longitude", "n", "lux", "cell"]
-    whole = positions.join(cells.where(F.col("total") >= min_readings).select("cell"), "cell")
-    dense = write_and_read(whole.select(*columns).unionByName(surrounded.select(*columns)), "dense-positions")
+    whole = F.col("total") >= min_readings
+    surrounded = count_around(positions, "n", ~whole, distance_ft).where(F.col("near") >= min_readings)
+    dense = write_and_read(positions.where(whole).select(*columns).unionByName(surrounded.select(*columns)), "dense-positions")
     dense_cells = dense.groupBy("cell").agg(F.collect_list(F.struct(*point("Latitude", "Longitude"))).alias("points"))
     areas = grouped_cells(write_and_read(dense_cells, "dense-cells"), distance_ft)
     count = F.sum("n")

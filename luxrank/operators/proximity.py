@@ -15,7 +15,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxrank.functions.geo import MIN_CELL_EDGE_M, cell_of, haversine_from_radians, pack_cell
+from luxrank.functions.geo import (
+    MIN_CELL_EDGE_M,
+    axis_index,
+    cell_of,
+    haversine_from_radians,
+    pack_cell,
+    search_radius_m,
+    unit_vector_m,
+)
 from luxrank.session import write_and_read
 from luxrank.settings import EARTH_RADIUS_M, METRES_PER_FOOT
 
@@ -45,6 +53,37 @@ def within(p: Column, q: Column, distance_ft: float) -> Column:
     return apart <= F.lit(float(distance_ft))
 
 
+def count_around(positions: DataFrame, weight: str, counted: Column, distance_ft: float) -> DataFrame:
+    """The ``counted`` positions with ``near``: the summed weight of all positions within the distance, their own included.
+
+    The sphere is cut into blocks three distances wide. A position is sent to the
+    block that holds it and to those within the distance, a few at most, so each
+    block counts for its own positions without asking its neighbours.
+    """
+    reach = search_radius_m(distance_ft)
+    edge = max(3 * reach, MIN_CELL_EDGE_M)
+    axes = dict(zip("xyz", unit_vector_m(F.col("Latitude"), F.col("Longitude"))))
+    copies = positions.withColumns({**axes, "counted": counted})
+    for axis in axes:
+        touched = F.sequence(axis_index(F.col(axis) - reach, edge), axis_index(F.col(axis) + reach, edge))
+        copies = copies.withColumn(f"i{axis}", F.explode(touched))
+    at_home = F.col("counted")
+    for axis in axes:
+        at_home = at_home & (F.col(f"i{axis}") == axis_index(F.col(axis), edge))
+    entry = F.struct(*point("Latitude", "Longitude"), F.col(weight).alias("weight"), F.when(at_home, F.struct(*positions.columns)).alias("own"))
+    blocks = copies.groupBy(pack_cell(F.col("ix"), F.col("iy"), F.col("iz")).alias("block")).agg(F.collect_list(entry).alias("points"))
+
+    def near(p: Column) -> Column:
+        # The difference in latitude alone rules most positions out.
+        level = F.lit(reach / EARTH_RADIUS_M)
+        around = F.filter("points", lambda q: (F.abs(q["phi"] - p["phi"]) <= level) & within(p, q, distance_ft))
+        return F.aggregate(around, F.lit(0).cast("long"), lambda total, q: total + q["weight"])
+
+    own = F.filter("points", lambda p: p["own"].isNotNull())
+    found = F.transform(own, lambda p: F.struct(*(p["own"][c].alias(c) for c in positions.columns), near(p).alias("near")))
+    return blocks.select(F.inline(found))
+
+
 def near_cells(cells: DataFrame, others: DataFrame, both_ways: bool) -> DataFrame:
     """Pairs ``a`` of ``cells`` and ``b`` of ``others`` whose points can be within the distance.
 

@@ -6,10 +6,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from luxrank.operators.fault_groups import fault_groups
 from luxrank.operators.lit_areas import unlisted_lit_areas
-from luxrank.operators.proximity import connected, mutual_cell_edge_m
+from luxrank.operators.proximity import connected, count_around, mutual_cell_edge_m
 
 FOOT = 0.3048 / 6_371_000 * 180 / math.pi  # degrees of latitude
 
@@ -81,6 +82,14 @@ def test_lit_areas_equal_brute_force(spark):
         assert a == pytest.approx(b, rel=1e-9, abs=1e-9)
 
 
+def test_count_around_equals_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [(i, lat, lon, rng.randrange(1, 5)) for i, (lat, lon) in enumerate(_points(rng, 300, 400))]
+    table = spark.createDataFrame(rows, "id int, Latitude double, Longitude double, n bigint").repartition(3)
+    found = {r.id: r.near for r in count_around(table, "n", F.col("id") % 2 == 0, 100.0).collect()}
+    assert found == {i: sum(q[3] for q in rows if _feet((lat, lon), q[1:3]) <= 100) for i, lat, lon, _ in rows if i % 2 == 0}
+
+
 def test_connected_chain_ring_and_no_links(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 102), (102, 101), (101, 100), (7, 7), (205, 201), (201, 209), (209, 200)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
