@@ -8,6 +8,8 @@ with default parameters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from luxrank.operators import campaign, hot_spots, lit_areas, nearest, outages, passes, readings, registry, reports, scoring, sensitivity, stats, tiles
@@ -409,7 +411,9 @@ def light_level_tiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_passes(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor unit's passes by each light, so that a parked vehicle counts once."""
-    return passes.survey_passes(_run(spark, folder).matches)
+    run = _run(spark, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(run.raw_readings.count() / passes.READINGS_PER_TASK))
+    return passes.survey_passes(run.matches, tasks=tasks)
 
 
 def low_light_hot_spots(spark: SparkSession, folder: str) -> DataFrame:

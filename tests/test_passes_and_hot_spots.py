@@ -22,7 +22,8 @@ def test_passes_span_hours_and_other_lights(spark):
     rows += [("s", "a", None, 1_772_359_200, 1, 1.0), ("s", "a", "u", None, 1, 1.0)]
     rng.shuffle(rows)
     matches = spark.createDataFrame(rows, KINDS + "device_id string, t bigint, low_performance bigint, Lux_mean_capped double")
-    found = survey_passes(matches.selectExpr("*", "timestamp_seconds(t) AS captured_at"))
+    matches = matches.selectExpr("*", "timestamp_seconds(t) AS captured_at")
+    found = survey_passes(matches)
 
     expected = []
     for (unit, asset), seconds in times.items():
@@ -36,6 +37,10 @@ def test_passes_span_hours_and_other_lights(spark):
     start = "unix_seconds(started_at) - 1772359200", "unix_seconds(ended_at) - 1772359200"
     got = found.selectExpr("device_id", "asset_id", *start, "reading_count", "low_performance_count", "mean_lux_mean_capped")
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected, key=lambda r: r[:3])
+    # The readings are dealt to as many tasks as asked for, whatever the session's settings.
+    shared = survey_passes(matches, tasks=13)
+    assert shared.rdd.getNumPartitions() == 13
+    assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, found.collect()))
 
 
 def _feet(p, q):
