@@ -8,7 +8,6 @@ in one step, so a job that stops at any point neither loses nor repeats a file.
 from __future__ import annotations
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +41,8 @@ def read_new_uploads(spark: SparkSession, folder: str, files: list[str]) -> Data
     Files with the same header are read together. Raises ValueError naming the
     files that lack a required column, and which.
     """
-    paths = HadoopPaths(spark)
-    with ThreadPoolExecutor(16) as pool:
-        headers = pool.map(lambda name: paths.first_line(f"{folder}/{name}"), files)
     alike: dict[str, list[str]] = defaultdict(list)
-    for name, header in zip(files, headers):
+    for name, header in zip(files, HadoopPaths(spark).first_lines(folder, files)):
         alike[header].append(name)
     parts = []
     for header, names in alike.items():

@@ -11,6 +11,8 @@ can write to.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,25 +46,32 @@ class HadoopPaths:
         return [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))]
 
     def files(self, folder: str, ending: str) -> list[str]:
-        """Files below a folder with a name ending, as paths within it, in order; hidden ones are left out."""
+        """Files below a folder with a name ending, as paths within it, in order; hidden ones are left out.
+
+        Spark lists the subfolders in tasks, so that many thousands of them take no longer than a scan.
+        """
         if not self.exists(folder):
             return []
-        root = self._fs(folder).getFileStatus(self._path(folder)).getPath().toString().rstrip("/") + "/"
-        found, names = self._fs(folder).listFiles(self._path(folder), True), []
-        while found.hasNext():
-            name = found.next().getPath().toString().removeprefix(root)
-            if name.endswith(ending) and not any(part.startswith((".", "_")) for part in name.split("/")):
-                names.append(name)
-        return sorted(names)
-
-    def first_line(self, path: str) -> str:
-        """The first line of a text file; empty for an empty file."""
-        java = self._jvm.java.io
-        reader = java.BufferedReader(java.InputStreamReader(self._fs(path).open(self._path(path)), "UTF-8"))
-        try:
-            return reader.readLine() or ""
-        finally:
-            reader.close()
+        root = self._fs(folder).getFileStatus(self._path(folder)).getPath().toUri().getPath().rstrip("/") + "/"
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"*{ending}")
+        names = (unquote(urlsplit(uri).path).removeprefix(root) for uri in reader.load(folder).inputFiles())
+        return sorted(name for name in names if not any(part.startswith((".", "_")) for part in name.split("/")))
+
+    def first_lines(self, folder: str, names: list[str]) -> list[str]:
+        """The first line of each of some text files of a folder; empty for an empty file."""
+        # Looked up once: each lookup costs several calls to the JVM.
+        path, fs = self._jvm.org.apache.hadoop.fs.Path, self._fs(folder)
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+
+        def first_line(name: str) -> str:
+            reader = buffered(decoded(fs.open(path(f"{folder}/{name}")), "UTF-8"))
+            try:
+                return reader.readLine() or ""
+            finally:
+                reader.close()
+
+        with ThreadPoolExecutor(16) as pool:
+            return list(pool.map(first_line, names))
 
     def delete(self, path: str) -> None:
         """Delete a folder this process wrote."""

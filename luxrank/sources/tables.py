@@ -19,13 +19,16 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Reading uploads as headed CSV files, all columns as text; a folder or a list of files.
+    """Reading uploads as headed CSV files, all columns as text; a folder or a list of files with the same header.
 
     Files need only the five reading columns. Where ``upload_batch`` is absent
     it is the file's name, and ``received_at`` is the time the file was last
     changed; an absent or empty ``captured_at`` or ``device_id`` is null.
     """
-    files = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if isinstance(path, list):  # with the columns known, the files are listed once
+        reader = reader.schema(reader.csv(path[0]).schema)
+    files = reader.csv(path)
     defaults = {
         "device_id": F.lit(None).cast("string"),
         "captured_at": F.lit(None).cast("timestamp"),

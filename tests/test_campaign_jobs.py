@@ -14,7 +14,7 @@ from luxrank.operators import percentiles
 from luxrank.plans.campaign_update import folded_files, stored_sums, update_campaign
 from luxrank.plans.governed import rebuild_governed_readings
 from luxrank.plans.prioritize import Prioritization
-from luxrank.sources.store import VersionedTable
+from luxrank.sources.store import HadoopPaths, VersionedTable
 from luxrank.streaming.survey_stream import SurveyStream, reading_stream
 from tests.builders import T0, readings, streetlights, traffic
 
@@ -121,3 +121,17 @@ def test_campaign_folds_each_file_once(spark):
     with pytest.raises(ValueError, match="c.csv .* lacks Lux_mean_capped, low_performance"):
         fold()
     assert store.complete_versions() == [1, 2, 3]
+
+
+def test_upload_files_are_listed_with_their_headers(spark):
+    root = tempfile.mkdtemp(prefix="listing-")
+    files = {"a b%20c.csv": "x,y\n1,2\n", "day=1/ä+#.csv": "y\n", "day=2/empty.csv": "", "_hidden/c.csv": "x\n", ".d.csv": "x\n", "note.txt": "x\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    paths = HadoopPaths(spark)
+    names = paths.files(root, ".csv")
+    assert names == ["a b%20c.csv", "day=1/ä+#.csv", "day=2/empty.csv"]
+    assert paths.first_lines(root, names) == ["x,y", "y", ""]
+    assert paths.files(f"{root}/absent", ".csv") == []
